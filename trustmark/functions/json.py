@@ -43,44 +43,51 @@ def variant_field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def _variant_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def variant_fields(payload: Column, names: Sequence[str]) -> Column:
+    """A struct of the named top-level fields, each kept as a variant (one parse).
+
+    Fields are null when the payload is not a JSON object or not valid JSON;
+    a JSON null field is a variant null.
+    """
+    schema = ", ".join(f"`{n}`: variant" for n in names)
+    return F.from_json(payload, f"struct<{schema}>")
+
+
+_FALSY_JSON = ["null", "false", '""', "[]", "{}"]
 
 
 def truthy(v: Column) -> Column:
     """Python truthiness of a JSON value held as a variant.
 
     Null, absent, "", 0, false, [] and {} are false; every other value, the
-    string "false" included, is true.
+    string "false" included, is true. Decided on the value's JSON text.
     """
-    kind = _variant_type(v)
+    text = F.to_json(v)
     return (
-        F.when(v.isNull() | F.is_variant_null(v), F.lit(False))
-        .when(kind == "STRING", F.length(F.try_variant_get(v, "$", "string")) > 0)
-        .when(kind == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-        .when(kind.startswith("ARRAY"), F.array_size(F.try_variant_get(v, "$", "array<variant>")) > 0)
-        .when(kind.startswith("OBJECT"), kind != "OBJECT<>")
-        .otherwise(F.coalesce(F.try_variant_get(v, "$", "double") != 0, F.lit(True)))
+        F.when(text.isNull() | text.isin(_FALSY_JSON), F.lit(False))
+        .when(text.rlike(r"^-?[0-9]"), F.coalesce(text.try_cast("double") != 0, F.lit(True)))
+        .otherwise(F.lit(True))
     )
 
 
 def variant_string(v: Column) -> Column:
     """The value when the variant holds a JSON string, else null."""
-    return F.when(_variant_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return F.when(F.to_json(v).startswith('"'), F.try_variant_get(v, "$", "string"))
 
 
 def variant_text(v: Column) -> Column:
     """A value as text: strings unquoted, other values as JSON, null for JSON null."""
+    text = F.to_json(v)
     return (
-        F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-        .when(_variant_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
-        .otherwise(F.to_json(v))
+        F.when(text.isNull() | (text == "null"), F.lit(None).cast("string"))
+        .when(text.startswith('"'), F.try_variant_get(v, "$", "string"))
+        .otherwise(text)
     )
 
 
 def json_kind(v: Column) -> Column:
     """Python-style type name of a parsed JSON value: list, dict, str, int, float, bool or null."""
-    kind = _variant_type(v)
+    kind = F.schema_of_variant(v)
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
         .when(kind.startswith("ARRAY"), F.lit("list"))
