@@ -219,3 +219,20 @@ def seed_view_differences(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_date(as_of=None):
     """The report date of a scorecard run: the UTC date of ``as_of``."""
     return utc_date(ts_lit(as_of))
+
+
+def evaluate_metric_formulas(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Dataset scores from the stored formulas, weights and thresholds of the metric definitions."""
+    from trustmark.operators import formulas
+
+    definitions = staging.stage_metric_definitions(read_table(spark, base_dir, "metric_registry"))
+    metrics = formulas.formula_scores(dataset_360(spark, base_dir, as_of), definitions)
+    return formulas.formula_dataset_scores(metrics)
+
+
+def metric_formula_scores(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Per dataset and stored metric: the formula's score and the metric's own band."""
+    from trustmark.operators import formulas
+
+    definitions = staging.stage_metric_definitions(read_table(spark, base_dir, "metric_registry"))
+    return formulas.formula_scores(dataset_360(spark, base_dir, as_of), definitions)
