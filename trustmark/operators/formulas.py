@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trustmark.functions import score_band
+from trustmark.operators.expand import with_each
 from trustmark.operators.quality import metric_values
 
 # Formula texts as stored in metric definitions, in the order of the built-in metrics.
@@ -62,7 +63,7 @@ def formula_scores(d360: DataFrame, definitions: DataFrame) -> DataFrame:
     score = F.lit(None).cast("double")
     for text, value in reversed(list(zip(KNOWN_FORMULAS, values))):
         score = F.when(F.trim(F.col("formula")) == text, value.cast("double")).otherwise(score)
-    rows = d360.crossJoin(stored_definitions(definitions)).withColumn("metric_score", score)
+    rows = with_each(d360, stored_definitions(definitions)).withColumn("metric_score", score)
     status = (
         F.when(F.col("metric_score").isNull(), F.lit("Unscored"))
         .when(meets(F.col("metric_score"), F.col("threshold_green")), F.lit("Green"))

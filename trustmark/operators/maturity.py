@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trustmark.functions import normalize_status, strip_all, utc_date
 from trustmark.operators.asof import lookup_as_of, validity_intervals
+from trustmark.operators.expand import with_days, with_each
 from trustmark.session import ts_lit
 
 SECURITY_DIMENSION = "Security"
@@ -61,7 +62,7 @@ def latest_scoped(log: DataFrame) -> DataFrame:
         .agg(F.max(_report()).alias("s"))
     )
     global_best = log.where(F.col("env").isNull()).groupBy("check_id").agg(F.max(_report()).alias("g"))
-    expanded = status_envs(log).crossJoin(global_best)
+    expanded = with_each(status_envs(log), global_best)
     both = scoped.join(expanded, ["env", "check_id"], "full")
     best = F.coalesce(F.col("s"), F.col("g"))
     return both.select(
@@ -92,7 +93,7 @@ def latest_any_scope(log: DataFrame) -> DataFrame:
         .agg(F.max(report(True)).alias("s"))
     )
     global_best = log.where(F.col("env").isNull()).groupBy("check_id").agg(F.max(report(False)).alias("g"))
-    both = scoped.join(status_envs(log).crossJoin(global_best), ["env", "check_id"], "full")
+    both = scoped.join(with_each(status_envs(log), global_best), ["env", "check_id"], "full")
     best = F.greatest(F.col("s"), F.col("g"))
     return both.select(
         "env",
@@ -112,7 +113,7 @@ def score_of(status_norm: Column) -> Column:
 def attach_statuses(envs: DataFrame, catalog: DataFrame, resolved: DataFrame) -> DataFrame:
     """Every catalog check for every environment with its resolved status, scored."""
     checks = catalog.select("check_id", "dimension", "check_name", F.col("weight").cast("int").alias("weight"))
-    rows = envs.crossJoin(checks).join(
+    rows = with_each(envs, checks).join(
         resolved.select("env", "check_id", "status", "notes"), ["env", "check_id"], "left"
     )
     return score_rows(rows)
@@ -224,7 +225,7 @@ def scored_as_of_requests(catalog: DataFrame, log: DataFrame, requests: DataFram
     :mod:`trustmark.operators.asof`); the scoped one wins when present.
     """
     checks = catalog.select("check_id", "dimension", "check_name", F.col("weight").cast("int").alias("weight"))
-    rc = normalized_requests(requests).crossJoin(checks)
+    rc = with_each(normalized_requests(requests), checks)
     value = F.struct(F.col("status").alias("status"), F.col("notes").alias("notes"))
     scoped_iv = validity_intervals(log.where(F.col("env").isNotNull()), ["env", "check_id"], "updated_at", value, "s")
     global_iv = validity_intervals(log.where(F.col("env").isNull()), ["check_id"], "updated_at", value, "g")
@@ -242,11 +243,9 @@ def daily_maturity(catalog: DataFrame, log: DataFrame, start: date, end: date) -
     forward with a running max over a dense ``env x check x day`` grid; the
     global timeline is tiny (checks x days) and joined per (check, day).
     """
-    spark = log.sparkSession
     report = _report()
     day = F.greatest(utc_date(F.col("updated_at")), F.lit(start))
     visible = log.withColumn("day", day).where(F.col("day") <= F.lit(end))
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
     checks = catalog.select("check_id", "dimension", F.col("weight").cast("int").alias("weight"))
     to_date = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -257,12 +256,11 @@ def daily_maturity(catalog: DataFrame, log: DataFrame, start: date, end: date) -
     )
     global_daily = visible.where(F.col("env").isNull()).groupBy("check_id", "day").agg(F.max(report).alias("g_day"))
     global_carried = (
-        checks.select("check_id")
-        .crossJoin(days)
+        with_days(checks.select("check_id"), start, end)
         .join(global_daily, ["check_id", "day"], "left")
         .select("check_id", "day", F.max("g_day").over(to_date.partitionBy("check_id")).alias("g"))
     )
-    grid = status_envs(log).crossJoin(checks).crossJoin(days)
+    grid = with_days(with_each(status_envs(log), checks), start, end)
     carried = grid.join(scoped_daily, ["env", "check_id", "day"], "left").select(
         "env",
         "check_id",
@@ -294,7 +292,7 @@ def daily_maturity(catalog: DataFrame, log: DataFrame, start: date, end: date) -
 def placeholder_statuses(catalog: DataFrame, log: DataFrame, requests: DataFrame, as_of=None) -> DataFrame:
     """One Unknown placeholder per environment and check that has no report of its own yet."""
     have = log.where(F.col("env").isNotNull()).select("env", "check_id").distinct()
-    rows = request_envs(requests).crossJoin(catalog.select("check_id")).join(have, ["env", "check_id"], "left_anti")
+    rows = with_each(request_envs(requests), catalog.select("check_id")).join(have, ["env", "check_id"], "left_anti")
     return rows.select(
         "env",
         "check_id",
@@ -312,7 +310,7 @@ def baseline_statuses(catalog: DataFrame, requests: DataFrame, as_of=None) -> Da
         F.when(F.col("weight") >= 10, F.lit("Partial")).otherwise(F.lit("Pass")).alias("status"),
         F.lit(BASELINE_NOTE).alias("notes"),
     )
-    return stamp_statuses(request_envs(requests).crossJoin(baseline), as_of, BASELINE_WRITER).select(
+    return stamp_statuses(with_each(request_envs(requests), baseline), as_of, BASELINE_WRITER).select(
         "env", "check_id", "status", "notes", "updated_at", "updated_by"
     )
 
