@@ -31,16 +31,15 @@ class Layout:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a parquet table has been written at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """True when a table folder exists at ``path`` (on any Hadoop-compatible file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
 
 
-def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-    """Create an empty table with ``schema`` unless one already exists; existing data is left alone."""
+def ensure_table(spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()) -> None:
+    """Create an empty table with ``schema`` (a struct or DDL) unless one already exists; existing data is left alone."""
     if table_exists(spark, path):
         return
     writer = spark.createDataFrame([], schema).write.mode("ignore")
@@ -79,7 +78,8 @@ def insert_missing(spark: SparkSession, path: str, source: DataFrame, keys: Sequ
     Safe for one writer at a time (parquet has no transactional merge).
     """
     if table_exists(spark, path):
-        missing = source.join(spark.read.parquet(path).select(*keys).distinct(), list(keys), "left_anti")
+        existing = spark.read.schema(source.schema).parquet(path)
+        missing = source.join(existing.select(*keys).distinct(), list(keys), "left_anti")
     else:
         missing = source
     # Pin the rows to add before the table changes under the anti-join.
@@ -89,9 +89,10 @@ def insert_missing(spark: SparkSession, path: str, source: DataFrame, keys: Sequ
     return missing
 
 
-def read(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by this module."""
-    return spark.read.parquet(path)
+def read(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read a table written by this module (give ``schema`` for tables that may still be empty)."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
 
 
 def align_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
@@ -111,3 +112,24 @@ __all__ = [
     "read",
     "table_exists",
 ]
+
+
+def ensure_tables(spark: SparkSession, layout: Layout) -> list[str]:
+    """Create every missing table of the layout, empty and typed; existing data is left alone."""
+    from trustmark.schemas import TABLES
+
+    created = []
+    for (layer, table), (schema, partition_by) in TABLES.items():
+        path = layout.path(layer, table)
+        if not table_exists(spark, path):
+            ensure_table(spark, path, schema, partition_by)
+            created.append(path)
+    return created
+
+
+def read_history(spark: SparkSession, path: str, env: str | None = None, schema: StructType | str | None = None) -> DataFrame:
+    """Scan an env-partitioned history table; with ``env`` only that partition is read."""
+    from pyspark.sql import functions as F
+
+    df = read(spark, path, schema)
+    return df if env is None else df.where(F.col("env") == env)
