@@ -150,3 +150,59 @@ def test_ingest_seed_matches_python(spark, data_dir):
     assert spark_rows(got_df) == spark_rows(spark.createDataFrame(want, got_df.schema))
     summary = {r.item: r["count"] for r in ingest.ingest_summary(spark, folder).collect()}
     assert summary == dict(feeds, seed=len(want))
+
+
+def kind(v):
+    if isinstance(v, list):
+        return "list"
+    if is_obj(v):
+        return "dict"
+    if isinstance(v, bool):
+        return "bool"
+    if isinstance(v, int):
+        return "int"
+    if isinstance(v, float):
+        return "float"
+    if isinstance(v, str):
+        return "str"
+    return "null"
+
+
+def test_profile_matches_python(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    want = {}
+    for r in responses(folder):
+        ok, v = loads(r["body"]) if r["body"] is not None else (False, None)
+        media = (r["content_type"] or "").lower().split(";")[0].strip()
+        if not ok or (r["source"] == "monitoring" and media != "application/json"):
+            t = "non_json"
+        else:
+            t = kind(v)
+        keys = sorted({k for k, _ in v["__pairs__"]})[:10] if t == "dict" else None
+        want[r["response_id"]] = (200 <= r["status_code"] <= 299, t, len(v) if t == "list" else None, keys, r["error"])
+    got = {
+        r.response_id: (r.ok_http, r.payload_type, r.list_length, r.top_keys, r.error)
+        for r in ingest.profile_responses(spark, folder).collect()
+    }
+    assert got == want
+
+
+def test_sdk_records_match_python(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    keys = ["items", "results", "data", "monitors", "alerts", "issues", "metrics"]
+    want = set()
+    for r in responses(folder):
+        if r["source"] != "monitoring" or r["body"] is None:
+            continue
+        ok, v = loads(r["body"])
+        elems = [r["body"]] if not ok else ([v] if not (isinstance(v, list) or is_obj(v)) else elements(v, keys))
+        for i, e in enumerate(elems):
+            wrapped = not is_obj(e)
+            rec = {"__o": [["value", canon(e)]]} if wrapped else canon(e)
+            want.add((r["response_id"], i, wrapped, json.dumps(rec)))
+    got = set()
+    for row in ingest.normalize_sdk_records(spark, folder).collect():
+        ok, v = loads(row.record)
+        assert ok
+        got.add((row.response_id, row.position, row.is_wrapped, json.dumps(canon(v))))
+    assert got == want
