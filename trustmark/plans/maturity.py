@@ -230,3 +230,28 @@ def load_status_uploads(spark: SparkSession, base_dir: str, status_path: str, mo
     rows = uploads.upload_statuses(parsed).select("check_id", "status", "notes", "env", "updated_at", "updated_by")
     sinks.append_if_requested(rows, status_path, mode)
     return uploads.upload_rejections(parsed)
+
+
+def list_checks(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """Definitions or a status snapshot ordered by check id, optionally the first ``limit``."""
+    ordered = df.orderBy("check_id")
+    return ordered.limit(limit) if limit is not None else ordered
+
+
+def recent_results(spark: SparkSession, results_path: str, n: int = 20) -> DataFrame:
+    """The ``n`` newest stored run summaries of each environment."""
+    from pyspark.sql import Window
+
+    from trustmark.schemas import RUN_RESULT
+
+    results = sinks.read(spark, results_path, RUN_RESULT)
+    w = Window.partitionBy("env").orderBy(F.desc("collected_at"), F.desc("run_id"))
+    return results.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
+
+
+def check_history(spark: SparkSession, check_results_path: str, env: str) -> DataFrame:
+    """Stored per-check rows of one environment (only its partition is read), newest run first."""
+    from trustmark.schemas import CHECK_RESULT
+
+    rows = sinks.read_history(spark, check_results_path, env, CHECK_RESULT)
+    return rows.orderBy(F.desc("collected_at"), F.asc("check_id"))
