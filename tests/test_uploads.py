@@ -41,3 +41,32 @@ def test_uploads_to_rows_and_rejections(spark):
         (2, 2, None, "Unknown", None, "status_json"),
         (2, 3, "D", "Unknown", None, "status_json"),
     ]
+
+
+def test_status_csv_file(spark, tmp_root):
+    import os
+
+    import pytest
+
+    path = os.path.join(tmp_root, "status.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('check_id,status,notes,extra\nA, pass ,"x, y"\nB,Partially,"line\nbreak"\n')
+    got = sorted(tuple(r) for r in uploads.read_status_csv(spark, path).collect())
+    assert got == [("A", "Pass", "x, y"), ("B", "Partial", "line\nbreak")]
+
+    ok = spark.createDataFrame([('[{"check_id": "A", "status": "FAILED"}]',), ("  ",)], "document string")
+    assert [tuple(r) for r in uploads.parse_status_overrides(ok).collect()] == [("A", "Fail", None, "status_json")]
+    bad = spark.createDataFrame([('{"check_id": "A"}',)], "document string")
+    with pytest.raises(Exception):
+        uploads.parse_status_overrides(bad).collect()
+
+
+def test_payload_round_trip(spark, tmp_root):
+    from trustmark import sinks
+
+    recs = spark.createDataFrame([("a", 1, None)], "name string, n int, owner string")
+    path = f"{tmp_root}/payloads"
+    assert not sinks.append_payloads(recs.limit(0), path)
+    assert sinks.append_payloads(recs, path)
+    rows = spark.read.parquet(path).collect()
+    assert [r.payload for r in rows] == ['{"name":"a","n":1}']

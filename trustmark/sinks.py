@@ -133,3 +133,25 @@ def read_history(spark: SparkSession, path: str, env: str | None = None, schema:
 
     df = read(spark, path, schema)
     return df if env is None else df.where(F.col("env") == env)
+
+
+def payload_rows(records: DataFrame, as_of=None) -> DataFrame:
+    """Records serialised as JSON payload rows stamped ``ingested_at = as_of``."""
+    from pyspark.sql import functions as F
+
+    from trustmark.session import ts_lit
+
+    return records.select(ts_lit(as_of).alias("ingested_at"), F.to_json(F.struct(*records.columns)).alias("payload"))
+
+
+def append_payloads(records: DataFrame, path: str, as_of=None) -> bool:
+    """Append records to a raw payload table; an empty input writes nothing. True when written."""
+    if records.isEmpty():
+        return False
+    append(payload_rows(records, as_of), path)
+    return True
+
+
+def replace_payloads(records: DataFrame, path: str, as_of=None) -> None:
+    """Replace a definition table's contents with these records (an empty input empties it)."""
+    overwrite(payload_rows(records, as_of), path)
