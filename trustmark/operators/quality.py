@@ -228,3 +228,40 @@ def top_alerting(alerts: DataFrame, as_of=None, n: int = 20) -> DataFrame:
     top = recent_alert_counts(alerts, as_of).orderBy(F.desc("alert_count_7d"), F.asc("dataset_name")).limit(n)
     w = F.row_number().over(Window.orderBy(F.desc("alert_count_7d"), F.asc("dataset_name")))
     return top.select(w.cast("int").alias("rank"), "dataset_name", "alert_count_7d")
+
+
+def evidence_freshness(
+    inventory: DataFrame, monitors: DataFrame, alerts: DataFrame, assets: DataFrame, as_of=None
+) -> DataFrame:
+    """Per active dataset: hours since its newest monitor, alert and catalog row at ``as_of``.
+
+    Rows ingested after ``as_of`` are not yet visible; a feed with no row gives null.
+    """
+    at = ts_lit(as_of)
+
+    def newest(df: DataFrame, name: str) -> DataFrame:
+        return (
+            df.where(F.col("dataset_name").isNotNull() & (F.col("ingested_at") <= at))
+            .groupBy("dataset_name")
+            .agg(F.max("ingested_at").alias(name))
+        )
+
+    def hours(c: str) -> Column:
+        return ((F.unix_micros(at) - F.unix_micros(F.col(c))) / F.lit(3_600_000_000)).alias(c.replace("last_", "hours_since_"))
+
+    rows = (
+        active_datasets(inventory)
+        .select("dataset_id", "dataset_name", "domain_name")
+        .distinct()
+        .join(newest(monitors, "last_monitor"), "dataset_name", "left")
+        .join(newest(alerts, "last_alert"), "dataset_name", "left")
+        .join(newest(assets, "last_asset"), "dataset_name", "left")
+    )
+    return rows.select(
+        "dataset_id",
+        "dataset_name",
+        "domain_name",
+        hours("last_monitor"),
+        hours("last_alert"),
+        hours("last_asset"),
+    )

@@ -236,3 +236,9 @@ def metric_formula_scores(spark: SparkSession, base_dir: str, as_of=None) -> Dat
 
     definitions = staging.stage_metric_definitions(read_table(spark, base_dir, "metric_registry"))
     return formulas.formula_scores(dataset_360(spark, base_dir, as_of), definitions)
+
+
+def evidence_freshness(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Hours since each active dataset's newest monitor, alert and catalog evidence."""
+    ev = staged_evidence(spark, base_dir)
+    return quality.evidence_freshness(ev.inventory, ev.monitors, ev.alerts, ev.assets, as_of)
