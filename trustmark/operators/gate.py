@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trustmark.functions import strip_all
-from trustmark.operators.asof import lookup_as_of, validity_intervals
+from trustmark.operators.asof import day_span, lookup_as_of, validity_intervals
 from trustmark.session import ts_lit
 
 FALLBACK_ENV = "*"
@@ -158,11 +158,12 @@ def gate_history(requests: DataFrame, config: DataFrame, readiness: DataFrame) -
     snap = F.struct(F.col("run_id").alias("run_id"), F.col("blocked_reasons").alias("blocked_reasons"))
     snap_iv = validity_intervals(readiness, ["env"], "collected_at", snap, "snap")
 
-    with_exact = lookup_as_of(req, ["gate_env"], "requested_at", exact_iv, ["env"], "x")
+    span = day_span(req, "requested_at")
+    with_exact = lookup_as_of(req, ["gate_env"], "requested_at", exact_iv, ["env"], "x", span)
     with_star = lookup_as_of(
-        with_exact.withColumn("_key", F.lit(MODE_KEY)), ["_key"], "requested_at", star_iv, ["config_key"], "star"
+        with_exact.withColumn("_key", F.lit(MODE_KEY)), ["_key"], "requested_at", star_iv, ["config_key"], "star", span
     )
-    with_snap = lookup_as_of(with_star, ["gate_env"], "requested_at", snap_iv, ["env"], "snap")
+    with_snap = lookup_as_of(with_star, ["gate_env"], "requested_at", snap_iv, ["env"], "snap", span)
     value = F.coalesce(F.col("x"), F.col("star")).v
     config_value = F.when(_blank(value), F.lit(DEFAULT_MODE)).otherwise(value)
     mode = final_mode(F.col("param_mode"), config_value, F.col("override"))

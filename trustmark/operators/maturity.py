@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trustmark.functions import normalize_status, strip_all, utc_date
-from trustmark.operators.asof import lookup_as_of, validity_intervals
+from trustmark.operators.asof import day_span, lookup_as_of, validity_intervals
 from trustmark.operators.expand import with_days, with_each
 from trustmark.session import ts_lit
 
@@ -225,12 +225,14 @@ def scored_as_of_requests(catalog: DataFrame, log: DataFrame, requests: DataFram
     :mod:`trustmark.operators.asof`); the scoped one wins when present.
     """
     checks = catalog.select("check_id", "dimension", "check_name", F.col("weight").cast("int").alias("weight"))
-    rc = with_each(normalized_requests(requests), checks)
+    req = normalized_requests(requests)
+    rc = with_each(req, checks)
+    span = day_span(req, "requested_at")
     value = F.struct(F.col("status").alias("status"), F.col("notes").alias("notes"))
     scoped_iv = validity_intervals(log.where(F.col("env").isNotNull()), ["env", "check_id"], "updated_at", value, "s")
     global_iv = validity_intervals(log.where(F.col("env").isNull()), ["check_id"], "updated_at", value, "g")
-    with_s = lookup_as_of(rc, ["env", "check_id"], "requested_at", scoped_iv, ["env", "check_id"], "s")
-    with_g = lookup_as_of(with_s, ["check_id"], "requested_at", global_iv, ["check_id"], "g")
+    with_s = lookup_as_of(rc, ["env", "check_id"], "requested_at", scoped_iv, ["env", "check_id"], "s", span)
+    with_g = lookup_as_of(with_s, ["check_id"], "requested_at", global_iv, ["check_id"], "g", span)
     best = F.coalesce(F.col("s"), F.col("g"))
     rows = with_g.withColumns({"status": best.status, "notes": best.notes}).drop("s", "g")
     return score_rows(rows)
