@@ -120,3 +120,25 @@ def test_status_words_normalise(spark):
     assert got == ["Pass", "Pass", "Partial", "Partial", "Fail", "Fail", "Unknown", "Unknown", "Unknown", "Unknown", "Pass"]
     again = df.select(normalize_status(normalize_status(F.col("s"))).alias("n")).collect()
     assert [r.n for r in again] == got
+
+
+def test_details_json_matches_scored_rows(spark, data_dir):
+    import json
+
+    from trustmark.plans import maturity as jobs
+
+    sf = f"{data_dir}/odd"
+    scored = {}
+    for r in jobs.scored_checks(spark, sf).collect():
+        item = {
+            "check_id": r.check_id, "dimension": r.dimension, "check_name": r.check_name, "weight": r.weight,
+            "status_norm": r.status_norm, "weighted_score": r.weighted_score,
+        }
+        if r.notes is not None:
+            item["notes"] = r.notes
+        scored.setdefault(r.env, []).append(item)
+    docs = {r.env: json.loads(r.details_json) for r in jobs.maturity_details_json(spark, sf).collect()}
+    assert set(docs) == set(scored)
+    for env, doc in docs.items():
+        want = sorted(scored[env], key=lambda c: c["check_id"])
+        assert doc == {"checks": want, "scorecard_source": "embedded", "scorecard_path": ""}
