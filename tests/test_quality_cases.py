@@ -97,3 +97,15 @@ def test_payload_defects(spark):
     empty = raw(spark, [])
     got = sorted(r.reason for r in bad_payloads(mon, empty, empty).collect())
     assert got == ["invalid_json", "no_name", "not_object", "not_object", "not_object", "null_payload"]
+
+
+def test_quarantine_and_usable_rows_partition_the_feed(spark, data_dir):
+    from trustmark.operators.evidence import bad_payloads, usable_payloads
+
+    sf = f"{data_dir}/odd"
+    feeds = {n: spark.read.parquet(f"{sf}/{t}.parquet") for n, t in
+             [("monitors", "monitor_feed"), ("alerts", "alert_feed"), ("assets", "asset_feed")]}
+    bad = bad_payloads(feeds["monitors"], feeds["alerts"], feeds["assets"])
+    for name, raw in feeds.items():
+        usable = usable_payloads(raw, name)
+        assert usable.count() + bad.where(bad.feed == name).count() == raw.count()

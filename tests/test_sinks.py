@@ -48,3 +48,16 @@ def test_dry_run_writes_nothing(spark, tmp_root):
     assert not sinks.table_exists(spark, path)
     assert sinks.append_if_requested(rows, path, " Append ")
     assert spark.read.parquet(path).count() == 1
+
+
+def test_deploy_is_idempotent_and_publishes_views(spark, data_dir, tmp_root):
+    from trustmark.plans import ingest
+
+    sf = f"{data_dir}/sf0.001"
+    first = {r.definition: r.rows_loaded for r in ingest.deploy_quality_scorecard(spark, sf, out_root=tmp_root).collect()}
+    again = {r.definition: r.rows_loaded for r in ingest.deploy_quality_scorecard(spark, sf, out_root=tmp_root).collect()}
+    n_metrics = spark.read.parquet(f"{sf}/metric_registry.parquet").count()
+    n_datasets = spark.read.parquet(f"{sf}/dataset_registry.parquet").count()
+    assert first == again == {"metrics": n_metrics, "datasets": n_datasets}
+    assert spark.table("mart_scorecard_domain_daily").count() > 0
+    assert spark.table("staging_stg_critical_datasets").count() == n_datasets

@@ -124,3 +124,10 @@ def heavy_hitters(names: DataFrame, min_share: float = 0.01, max_tracked: int =
     return items.where(share >= min_share * 0.75).select(
         F.col("t.item").alias("dataset_name"), share.cast("double").alias("approx_share")
     )
+
+
+def usable_payloads(raw: DataFrame, feed: str) -> DataFrame:
+    """The raw rows of one feed that pass every check, ready for staging (the complement of the quarantine)."""
+    names = ASSET_NAME_FIELDS if feed == "assets" else EVIDENCE_NAME_FIELDS
+    classified = classify_payloads(raw, feed, names)
+    return classified.where(F.col("reason").isNull()).select("ingested_at", "payload")

@@ -81,34 +81,57 @@ def ingest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.unionByName(seed_n).select("item", F.col("n").cast("long").alias("count"))
 
 
-def deploy_quality_scorecard(spark: SparkSession, base_dir: str, as_of=None, out_root: str | None = None) -> DataFrame:
+def deploy_quality_scorecard(
+    spark: SparkSession,
+    base_dir: str,
+    as_of=None,
+    out_root: str | None = None,
+    staging_prefix: str = "staging_",
+    mart_prefix: str = "mart_",
+) -> DataFrame:
     """Replace both definition tables with this deploy's payloads; report rows loaded.
 
-    Missing tables are created first; overwriting makes a re-run idempotent.
-    The staging and mart views are then published over the new tables.
+    Missing tables of the layout are created first; overwriting makes a re-run
+    idempotent. The nine scorecard views -- five staging views (evidence from
+    ``base_dir``, definitions from the stored tables) and four marts -- are then
+    published under the given layer prefixes.
     """
-    from trustmark.operators import staging
+    from trustmark.operators import quality, staging
     from trustmark.plans.quality import publish_views
 
-    root = out_root or scratch_dir(spark, "definitions")
+    layout = sinks.Layout(out_root or scratch_dir(spark, "scorecard"))
+    sinks.ensure_tables(spark, layout)
     stamp = ts_lit(as_of)
     sources = {"metrics": "metric_registry", "datasets": "dataset_registry"}
-    counts = []
+    stored = {}
     for name, source in sources.items():
-        path = f"{root}/{DEFINITION_TABLES[name]}"
+        path = layout.path("staging", DEFINITION_TABLES[name])
         rows = read_table(spark, base_dir, source).select(stamp.alias("ingested_at"), "payload")
-        sinks.ensure_table(spark, path, rows.schema)
         sinks.overwrite(rows, path)
-        counts.append((name, path))
-    stored = {name: sinks.read(spark, path) for name, path in counts}
+        stored[name] = sinks.read(spark, path)
+
+    stg = {
+        "stg_monitors": staging.stage_monitors(read_table(spark, base_dir, "monitor_feed")),
+        "stg_alerts": staging.stage_alerts(read_table(spark, base_dir, "alert_feed")),
+        "stg_assets": staging.stage_assets(read_table(spark, base_dir, "asset_feed")),
+        "stg_metric_definitions": staging.stage_metric_definitions(stored["metrics"]),
+        "stg_critical_datasets": staging.stage_critical_datasets(stored["datasets"]),
+    }
+    d360 = quality.dataset_360(stg["stg_critical_datasets"], stg["stg_monitors"], stg["stg_alerts"], stg["stg_assets"], as_of)
+    metrics = quality.metric_scores(d360)
+    datasets = quality.dataset_scores(metrics)
+    publish_views(stg, staging_prefix)
     publish_views(
         {
-            "stg_metric_definitions": staging.stage_metric_definitions(stored["metrics"]),
-            "stg_critical_datasets": staging.stage_critical_datasets(stored["datasets"]),
-        }
+            "dataset_quality_360": d360,
+            "scorecard_metric_daily": metrics,
+            "scorecard_dataset_daily": datasets,
+            "scorecard_domain_daily": quality.domain_scores(datasets),
+        },
+        mart_prefix,
     )
     parts = [
         stored[name].agg(F.count(F.lit(1)).alias("rows_loaded")).select(F.lit(name).alias("definition"), "rows_loaded")
-        for name, _ in counts
+        for name in sources
     ]
     return parts[0].unionByName(parts[1])
