@@ -23,3 +23,18 @@ def with_each(df: DataFrame, small: DataFrame) -> DataFrame:
 def with_days(df: DataFrame, first: date, last: date, name: str = "day") -> DataFrame:
     """Every row of ``df`` repeated for each calendar day in ``[first, last]``."""
     return df.select("*", F.explode(F.sequence(F.lit(first), F.lit(last))).alias(name))
+
+
+# Largest list shipped inline to every row; beyond it the planner joins the two sides itself.
+INLINE_LIMIT = 10_000
+
+
+def with_each_bounded(df: DataFrame, small: DataFrame, limit: int = INLINE_LIMIT) -> DataFrame:
+    """:func:`with_each` for a side whose size is not bounded by construction.
+
+    Its rows are counted first; within ``limit`` it is inlined, otherwise the
+    product is left to the planner, which broadcasts or shuffles by measured size.
+    """
+    if small.count() <= limit:
+        return with_each(df, small)
+    return df.crossJoin(small)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trustmark.functions import normalize_status, strip_all, utc_date
 from trustmark.operators.asof import day_span, lookup_as_of, validity_intervals
-from trustmark.operators.expand import with_days, with_each
+from trustmark.operators.expand import with_days, with_each, with_each_bounded
 from trustmark.session import ts_lit
 
 SECURITY_DIMENSION = "Security"
@@ -54,15 +54,25 @@ def _report(extra: list[Column] | None = None) -> Column:
     return F.struct(*(fields + (extra or [])))
 
 
-def latest_scoped(log: DataFrame) -> DataFrame:
-    """Per environment and check: the env's newest report, else the newest global report."""
+def _only_checks(df: DataFrame, checks: DataFrame | None) -> DataFrame:
+    return df if checks is None else df.join(checks.select("check_id").distinct(), "check_id", "left_semi")
+
+
+def latest_scoped(log: DataFrame, checks: DataFrame | None = None) -> DataFrame:
+    """Per environment and check: the env's newest report, else the newest global report.
+
+    With ``checks`` (the checklist) only those checks are resolved, which also
+    bounds the global winners handed to every environment by the checklist.
+    """
     scoped = (
-        log.where(F.col("env").isNotNull() & (F.col("env") != ""))
+        _only_checks(log.where(F.col("env").isNotNull() & (F.col("env") != "")), checks)
         .groupBy("env", "check_id")
         .agg(F.max(_report()).alias("s"))
     )
-    global_best = log.where(F.col("env").isNull()).groupBy("check_id").agg(F.max(_report()).alias("g"))
-    expanded = with_each(status_envs(log), global_best)
+    global_best = (
+        _only_checks(log.where(F.col("env").isNull()), checks).groupBy("check_id").agg(F.max(_report()).alias("g"))
+    )
+    expanded = with_each_bounded(status_envs(log), global_best)
     both = scoped.join(expanded, ["env", "check_id"], "full")
     best = F.coalesce(F.col("s"), F.col("g"))
     return both.select(
@@ -93,7 +103,7 @@ def latest_any_scope(log: DataFrame) -> DataFrame:
         .agg(F.max(report(True)).alias("s"))
     )
     global_best = log.where(F.col("env").isNull()).groupBy("check_id").agg(F.max(report(False)).alias("g"))
-    both = scoped.join(with_each(status_envs(log), global_best), ["env", "check_id"], "full")
+    both = scoped.join(with_each_bounded(status_envs(log), global_best), ["env", "check_id"], "full")
     best = F.greatest(F.col("s"), F.col("g"))
     return both.select(
         "env",
@@ -134,7 +144,7 @@ def score_rows(rows: DataFrame) -> DataFrame:
 
 def scored_checks(catalog: DataFrame, log: DataFrame) -> DataFrame:
     """Scored checklist of every environment named in the log."""
-    scored = attach_statuses(status_envs(log), catalog, latest_scoped(log))
+    scored = attach_statuses(status_envs(log), catalog, latest_scoped(log, catalog))
     return scored.select(
         "env", "check_id", "dimension", "check_name", "weight", "status_norm", "notes", "score", "weighted_score"
     )
