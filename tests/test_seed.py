@@ -101,3 +101,26 @@ def test_seed_truthiness_edge_cases(spark):
     df = spark.createDataFrame(rows, "ingested_at timestamp, payload string")
     got = {r.dataset_name: (r.endorsed, r.owner, r.steward, r.lineage_present) for r in seed.seed_assets(df).collect()}
     assert got == {"a": (True, None, None, False), "b": (False, None, None, True), "c": (False, "5", "", False)}
+
+
+def test_seed_view_differences_match_both_sides(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from trustmark.plans import quality
+
+    folder = f"{data_dir}/odd"
+    seed_rows = {r[0]: r[1:] for r in brute_seed(folder)}
+    mon = {r.dataset_name: r.monitor_count for r in quality.monitor_counts(spark, folder).collect()}
+    alerts = quality.stage_alerts(spark, folder).where(F.col("dataset_name").isNotNull())
+    alr = {r.dataset_name: r["count"] for r in alerts.groupBy("dataset_name").count().collect()}
+    assets = {r.dataset_name: (r.endorsed, r.owner, r.steward, r.lineage_present) for r in quality.latest_assets(spark, folder).collect()}
+    want = {}
+    for n in set(seed_rows) | set(mon) | set(alr) | set(assets):
+        sm, sa, se, so, ss, sl = seed_rows.get(n, (0, 0, False, None, None, False))
+        ve, vo, vs, vl = assets.get(n, (False, None, None, False))
+        ve, vl = bool(ve), bool(vl)
+        view = (mon.get(n, 0), alr.get(n, 0), ve, vo, vs, vl)
+        if (sm, sa, se, so, ss, sl) != view:
+            want[n] = (sm, view[0], sa, view[1], se, ve, so, vo, sl, vl)
+    got = {r.dataset_name: tuple(r)[1:] for r in quality.seed_view_differences(spark, folder).collect()}
+    assert got == want

@@ -46,9 +46,10 @@ def validate_tables(spark: SparkSession, manifest: Iterable[Mapping]) -> DataFra
 
 def overall(report: DataFrame) -> tuple[bool, int]:
     """(all entries passed, number of entries checked)."""
-    counts = report.groupBy().agg({"ok": "min", "entry_no": "count"}).first()
-    checked = counts[1] or 0
-    return (checked == 0 or bool(counts[0])), checked
+    from pyspark.sql import functions as F
+
+    row = report.agg(F.count(F.lit(1)).alias("checked"), F.count_if(~F.col("ok")).alias("failed")).first()
+    return row.failed == 0, row.checked
 
 
 def require_valid(report: DataFrame) -> None:
