@@ -142,3 +142,16 @@ def test_details_json_matches_scored_rows(spark, data_dir):
     for env, doc in docs.items():
         want = sorted(scored[env], key=lambda c: c["check_id"])
         assert doc == {"checks": want, "scorecard_source": "embedded", "scorecard_path": ""}
+
+
+def test_dimension_history_adds_up_to_the_daily_total(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from trustmark.plans import maturity as jobs
+
+    sf = f"{data_dir}/sf0.01"
+    dims = jobs.maturity_dimension_history(spark, sf).groupBy("env", "report_date").agg(F.sum("dimension_score").alias("s"))
+    totals = jobs.maturity_score_history(spark, sf)
+    joined = totals.join(dims, ["env", "report_date"], "full")
+    assert joined.where(F.col("s").isNull() | F.col("total_score").isNull()).count() == 0
+    assert joined.where(F.abs(F.col("s") - F.col("total_score")) > 1e-9).count() == 0

@@ -248,8 +248,8 @@ def scored_as_of_requests(catalog: DataFrame, log: DataFrame, requests: DataFram
     return score_rows(rows)
 
 
-def daily_maturity(catalog: DataFrame, log: DataFrame, start: date, end: date) -> DataFrame:
-    """Total, verdict and Unknown count per environment at the end of every day in the span.
+def daily_scored_checks(catalog: DataFrame, log: DataFrame, start: date, end: date) -> DataFrame:
+    """Every environment x check x day of the span, scored with the reports visible that day.
 
     Reports are reduced to the best one per (env, check, day) and carried
     forward with a running max over a dense ``env x check x day`` grid; the
@@ -283,7 +283,12 @@ def daily_maturity(catalog: DataFrame, log: DataFrame, start: date, end: date) -
     )
     rows = carried.join(global_carried, ["check_id", "day"], "left")
     best = F.coalesce(F.col("s"), F.col("g"))
-    scored = score_rows(rows.withColumns({"status": best.status, "notes": best.notes}))
+    return score_rows(rows.withColumns({"status": best.status, "notes": best.notes})).drop("s", "g")
+
+
+def daily_maturity(catalog: DataFrame, log: DataFrame, start: date, end: date) -> DataFrame:
+    """Total, verdict and Unknown count per environment at the end of every day in the span."""
+    scored = daily_scored_checks(catalog, log, start, end)
     blocked = F.coalesce(
         F.bool_or((F.col("dimension") == SECURITY_DIMENSION) & (F.col("status_norm") == "Fail")), F.lit(False)
     )
@@ -371,3 +376,14 @@ def definition_violations(catalog: DataFrame) -> DataFrame:
         out = out.unionByName(part)
     return out
 
+
+
+def daily_dimensions(catalog: DataFrame, log: DataFrame, start: date, end: date) -> DataFrame:
+    """Points earned and possible per environment, dimension and day of the span."""
+    scored = daily_scored_checks(catalog, log, start, end)
+    return scored.groupBy("env", F.col("day").alias("report_date"), "dimension").agg(
+        F.sum("weighted_score").alias("dimension_score"),
+        F.sum("weight").cast("long").alias("dimension_weight"),
+        F.count_if(F.col("status_norm") == "Fail").alias("fail_count"),
+        F.count_if(F.col("status_norm") == "Unknown").alias("unknown_count"),
+    )

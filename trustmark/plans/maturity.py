@@ -268,3 +268,8 @@ def check_history(spark: SparkSession, check_results_path: str, env: str) -> Dat
 
     rows = sinks.read_history(spark, check_results_path, env, CHECK_RESULT)
     return rows.orderBy(F.desc("collected_at"), F.asc("check_id"))
+
+
+def maturity_dimension_history(spark: SparkSession, base_dir: str, start: date = SPAN_START, end: date = SPAN_END) -> DataFrame:
+    """Dimension points per environment and day, to see which dimension moved a total."""
+    return maturity.daily_dimensions(_catalog(spark, base_dir), _log(spark, base_dir), start, end)
