@@ -75,11 +75,15 @@ def check_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
     from pyspark.sql import Window
 
     from trustmark.functions import utc_date
+    from trustmark.operators.expand import with_each_bounded
 
     log = _log(spark, base_dir)
     envs = maturity.status_envs(log)
     scoped = log.where(F.col("env").isNotNull() & (F.col("env") != "")).withColumn("from_global", F.lit(False))
-    global_rows = envs.crossJoin(log.where(F.col("env").isNull()).drop("env")).withColumn("from_global", F.lit(True))
+    # Every global report applies to every environment: the product is the output itself.
+    global_rows = with_each_bounded(log.where(F.col("env").isNull()).drop("env"), envs).withColumn(
+        "from_global", F.lit(True)
+    )
     rows = scoped.unionByName(global_rows).withColumn("_day", utc_date(F.col("updated_at")))
     order = [
         F.desc("updated_at"),
