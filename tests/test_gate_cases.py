@@ -97,3 +97,19 @@ def test_defaults_are_inserted_once(spark, frames):
     once = gate.with_defaults(empty)
     assert once.count() == 1
     assert gate.with_defaults(once).count() == 1
+
+
+def test_gate_job_fails_on_blocked_or_unknown_readiness(spark, data_dir, tmp_root):
+    from trustmark.plans import gate as jobs
+
+    sf = f"{data_dir}/sf0.01"
+    decisions = jobs.release_gate(spark, sf)
+    bad = decisions.where(decisions.decision.isin("fail", "error")).count()
+    config_path = f"{tmp_root}/maturity_config"
+    if bad:
+        with pytest.raises(jobs.GateFailure):
+            jobs.run_release_gate(spark, sf, config_path)
+    else:
+        jobs.run_release_gate(spark, sf, config_path)
+    stored = spark.read.parquet(config_path)
+    assert stored.where("env = '*' AND config_key = 'enforcement_mode'").count() == 1

@@ -115,3 +115,19 @@ def gate_on_maturity(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     return joined.select("request_id", "env", "mode", "blocked_reasons", decision.alias("decision"))
 
+
+
+def run_release_gate(spark: SparkSession, base_dir: str, config_path: str | None = None, as_of=None) -> DataFrame:
+    """The gate as a job: seed missing defaults, decide every request, fail on fail or error.
+
+    With ``config_path`` the stored configuration table is seeded (insert-only)
+    and read; otherwise the defaults are merged into the given table in memory.
+    """
+    if config_path:
+        seed_config_table(spark, config_path, as_of)
+        config = sinks.read(spark, config_path)
+    else:
+        config = gate.with_defaults(_config(spark, base_dir), as_of)
+    decisions = gate.release_gate(_requests(spark, base_dir), config, _readiness(spark, base_dir))
+    enforce(decisions)
+    return decisions
