@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustmark.llm import exact_dedup, line_dedup, packing, token_files
+from trustmark.llm import decontamination, exact_dedup, line_dedup, packing, token_files
 from trustmark.llm.encode import tokenizer_file
 from trustmark.session import checkpoint_root
 from trustmark.sources.tables import read_table
@@ -36,3 +36,12 @@ def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the id that stays among documents of equal text."""
     return exact_dedup.duplicate_groups(read_table(spark, base_dir, "documents"))
+
+
+def benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the number of its words that lie in passages of benchmark items, and those items."""
+    found = decontamination.contamination(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "item_ids",
+    )

@@ -75,14 +75,17 @@ class Words:
         np.cumsum(_VALUES[_LOWER[self.data]] * _power_table(_BASE, size + 1)[:size], out=sums[1:])
         return mix((sums[self.end] - sums[self.start]) * _power_table(_INVERSE, size + 1)[self.start])
 
-    def grams(self, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the n words from each word on, and which of them end within their text."""
+    def fits(self, n: int) -> np.ndarray:
+        """Whether the n words from each word on end within its text."""
+        return np.arange(len(self.start)) + n <= np.repeat(self.first[1:], self.counts)
+
+    def grams(self, hashes: np.ndarray, n: int) -> np.ndarray:
+        """Hashes of the n words from each word on; those that don't fit have no meaning."""
         total = len(hashes)
         out = np.zeros(total, np.uint64)
         for j in range(min(n, total)):
             out[: total - j] += hashes[j:] * np.uint64(pow(0xD6E8FEB86659FD93, j + 1, 2**64))
-        last = np.repeat(self.first[1:], self.counts)
-        return mix(out + np.uint64(n)), np.arange(total) + n <= last
+        return mix(out + np.uint64(n))
 
     def text(self, first: int, last: int) -> str:
         """The text from word ``first`` up to word ``last``, both included."""
