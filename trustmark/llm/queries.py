@@ -7,11 +7,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustmark.llm import decontamination, exact_dedup, line_dedup, packing, token_files
+from trustmark.llm import decontamination, exact_dedup, labels, line_dedup, packing, personal_data, quality, secrets, similarity_join, token_files, toxicity
 from trustmark.llm.encode import tokenizer_file
 from trustmark.session import checkpoint_root
 from trustmark.sources.tables import read_table
 
+#: Labelled rows of either label that a classifier is fitted to at most.
+TRAINING_ROWS = 2000
+
+#: The least probability of being good with which a document passes.
+QUALITY_BAR = 0.3
+
 
 def cleaned_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the lines that its source repeats on many documents, and how many lines went."""
@@ -45,3 +51,51 @@ def benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "item_ids",
     )
+
+
+def quality_model(spark: SparkSession, base_dir: str) -> quality.QualityModel:
+    """The quality classifier, fitted to labelled documents outside the held-out fold."""
+    learnt = read_table(spark, base_dir, "labels").where(labels.fold("doc_id", 5) != 0)
+    return quality.train(labels.training_rows(read_table(spark, base_dir, "documents"), learnt, "quality", TRAINING_ROWS))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's probability of being good text, and whether it passes the bar of 0.3."""
+    scored = labels.add_score(read_table(spark, base_dir, "documents"), quality_model(spark, base_dir), "doc_id")
+    return scored.select("doc_id", (labels.fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= QUALITY_BAR).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's probability of being toxic; ``predicted`` has one bar, ``flagged`` that of the document's language."""
+    docs = read_table(spark, base_dir, "documents")
+    learnt = read_table(spark, base_dir, "labels").where(labels.fold("doc_id", 3) != 1)
+    model = toxicity.train(labels.training_rows(docs, learnt, "toxic", TRAINING_ROWS, ("lang",)))
+    scored = labels.add_score(docs, model, "doc_id", "lang")
+    return scored.select(
+        "doc_id", (labels.fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        (F.col("score") >= model.threshold(F.col("lang"))).alias("flagged"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the pattern matches, and all spans as text."""
+    docs = read_table(spark, base_dir, "documents")
+    field = personal_data.train(labels.sample_texts(docs, TRAINING_ROWS))
+    found = personal_data.personal_data(docs, field)
+    shown = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    certain = F.filter("spans", lambda x: x["certain"])
+    count = lambda kind: F.size(F.filter(certain, lambda x: x["kind"] == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(shown(certain), 256).alias("base_sha256"), shown(F.col("spans")).alias("spans"))
+
+
+def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every string in the documents that might be a credential, with the forest's verdict."""
+    docs = read_table(spark, base_dir, "documents")
+    texts = labels.sample_texts(docs, TRAINING_ROWS)
+    return secrets.find_secrets(docs, secrets.SecretFinder.fit(secrets.labelled_findings(texts), texts))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its class of near duplicates and the number of documents similar to it."""
+    return similarity_join.similar_documents(read_table(spark, base_dir, "documents"))

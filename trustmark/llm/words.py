@@ -33,12 +33,12 @@ _powers: dict[int, np.ndarray] = {}
 def _power_table(base: int, size: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i below ``size`` at least, kept for later calls."""
     table = _powers.get(base)
-    if table is None or len(table) < size:
+    if table is None or len(table) < size:  # the table has CHUNK_BYTES places unless one text is longer
         table = np.full(max(size, CHUNK_BYTES + 1), base, np.uint64)
         table[0] = 1
         np.multiply.accumulate(table, out=table)
         _powers[base] = table
-    return table
+    return table[:size]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -50,6 +50,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+def _running(values: np.ndarray) -> np.ndarray:
+    """Sums up to each place of values weighted by their place: differences, shifted back, are hashes of what lies between."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power_table(_BASE, len(sums))[:-1], out=sums[1:])
+    return sums
+
+
 @dataclass
 class Words:
     """The words of a run of texts: ``first[i]:first[i + 1]`` are those of text i."""
@@ -68,12 +75,24 @@ class Words:
         """The text of each word."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each lower-cased word, the same in every text and process."""
-        size = len(self.data)
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_VALUES[_LOWER[self.data]] * _power_table(_BASE, size + 1)[:size], out=sums[1:])
-        return mix((sums[self.end] - sums[self.start]) * _power_table(_INVERSE, size + 1)[self.start])
+    def hashes(self, *prefixes: int) -> np.ndarray | list[np.ndarray]:
+        """A 64-bit hash of each lower-cased word, the same in every text and process.
+
+        With ``prefixes``, a list: the words' hashes, then those of their first so many bytes.
+        """
+        sums = _running(_VALUES[_LOWER[self.data]])
+        shift = _power_table(_INVERSE, len(sums))[self.start]
+        ends = [self.end, *(np.minimum(self.end, self.start + n) for n in prefixes)]
+        found = [mix((sums[end] - sums[self.start]) * shift) for end in ends]
+        return found if prefixes else found[0]
+
+    def gaps(self) -> np.ndarray:
+        """A hash of what stands between each word and the next one of its text, or the text's end."""
+        sums = _running(_VALUES[self.data])
+        until = np.append(self.start[1:], 0)
+        last = self.first[1:][self.counts > 0] - 1
+        until[last] = self.bounds[1:][self.counts > 0]
+        return mix((sums[until] - sums[self.end]) * _power_table(_INVERSE, len(sums))[self.end])
 
     def fits(self, n: int) -> np.ndarray:
         """Whether the n words from each word on end within its text."""
