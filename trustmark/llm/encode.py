@@ -1,12 +1,13 @@
 """Token ids of many texts with ready-made tokenizers, given by the JSON definitions of the ``tokenizers`` library.
 
-Invented, misspelt and rare words make up much of a web corpus, and encoding them is what costs. So byte-level
-vocabularies run on tiktoken's faster merging, and lower-casing word vocabularies encode each distinct word once per
-worker. Either way the ids equal those that the ``tokenizers`` library gives for the text as a whole.
+Invented, misspelt and rare words make up much of a web corpus, and merging their letters is what costs. So both
+kinds of vocabulary run on tiktoken's faster merging, and lower-casing word vocabularies also remember frequent words.
+The ids equal those that the ``tokenizers`` library gives for the text as a whole.
 """
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
@@ -15,11 +16,14 @@ from collections.abc import Callable, Iterable
 import numpy as np
 
 #: Distinct words that one worker remembers; others are encoded each time they occur.
-REMEMBERED = 700_000
+REMEMBERED = 300_000
 
 #: How byte-level vocabularies split a text before merging.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_LETTERS_AND_MARKS = re.compile(r"([a-zß-öø-ÿ]+)([.,;:!?|#$%&*]+)")
+_LETTERS_AND_MARKS = re.compile(r"([a-zß-öø-ÿ]+)([.,;:!?|#$%&*]*)")
+
+#: From this length on, texts are searched for white space that tiktoken can't split.
+_LONG, _LONG_BLANK = 10_000, re.compile(r"\s{10000}")
 
 Encoder = Callable[[Iterable[str | None], int], list[bytes]]
 
@@ -38,36 +42,57 @@ def encoder(definition: str) -> Encoder:
     return _WordEncoder(definition) if '"Lowercase"' in definition else _byte_level(definition)
 
 
-def _byte_level(definition: str) -> Encoder:
+def _merging(definition: str, split: str, word_end: str = ""):
+    """The vocabulary's merges on tiktoken; ``word_end`` is how its tokens spell the end of a word, which becomes a zero byte."""
     import tiktoken
 
-    spelled = json.loads(definition)["model"]["vocab"]
     # Byte-level vocabularies spell printable bytes as themselves and the others as the characters from 256 on.
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
-    ranks = {bytes(map(byte.__getitem__, token)): rank for token, rank in spelled.items() if set(token) <= byte.keys() and "<|" not in token}
-    merging = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {}
+    for token, rank in json.loads(definition)["model"]["vocab"].items():
+        own = token.removesuffix(word_end)
+        if not own.startswith("<|"):  # special tokens aren't merged
+            ranks[bytes(map(byte.__getitem__, own)) + b"\0" * (own != token)] = rank
+    return tiktoken.Encoding("merges", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+
+
+def _byte_level(definition: str) -> Encoder:
+    merging, whole = _merging(definition, _SPLIT), functools.cache(lambda: _library(definition))
+
+    def ids(text: str) -> list[int]:
+        # tiktoken's splitting runs out of stack on very long runs of white space.
+        return merging.encode_ordinary(text) if len(text) < _LONG or not _LONG_BLANK.search(text) else whole().encode(text, add_special_tokens=False).ids
 
     def encode(texts: Iterable[str | None], end_id: int) -> list[bytes]:
-        return [np.asarray([*merging.encode_ordinary(text or ""), end_id], "<u4").tobytes() for text in texts]
+        return [np.asarray([*ids(text or ""), end_id], "<u4").tobytes() for text in texts]
 
     return encode
 
 
+def _library(definition: str):
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 class _WordEncoder(dict):
     """For vocabularies that drop white space and case; as a dict it holds the ids of what stands between spaces."""
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
         super().__init__()
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer = _library(definition)
+        self._merging = _merging(definition, r"[\s\S]+", word_end="</w>")
 
     def __missing__(self, word: str) -> bytes:
-        if parts := _LETTERS_AND_MARKS.fullmatch(word):
+        parts = _LETTERS_AND_MARKS.fullmatch(word)
+        if parts and parts[2]:
             ids = self[parts[1]] + self[parts[2]]
+        elif parts:
+            ids = np.asarray(self._merging.encode_ordinary(f"{word}\0"), "<u4").tobytes()
         else:
             ids = np.asarray(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) < REMEMBERED and len(word) < 100:
