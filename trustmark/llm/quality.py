@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 
 from trustmark.llm.labels import calibration
-from trustmark.llm.words import mix, split_words
+from trustmark.llm.words import mix, slices, split_words
 
 #: N-grams are hashed to 2 ** BITS features.
 BITS = 18
@@ -67,12 +67,15 @@ def train(rows: pd.DataFrame, smoothing: float = 1.0, cost: float = 1.0, passes:
     held = np.arange(len(rows)) % 5 == 0
     fitted = rows[~held] if rows["label"][~held].nunique() > 1 and held.any() else rows
     label = np.where(fitted["label"] == 1, 1.0, -1.0)
-    found, first = features(pa.array(fitted["text"], pa.string()))
+    parts = [features(x) for x in slices(pa.array(fitted["text"], pa.string()))]
+    found, sizes = np.concatenate([x for x, _ in parts]).astype(np.int32), np.concatenate([np.diff(x) for _, x in parts])
+    first = np.append(0, np.cumsum(sizes))
     share = [smoothing + np.bincount(found[np.repeat(label == k, np.diff(first))], minlength=1 << BITS) for k in (1, -1)]
     ratio = np.log(share[0] / share[0].sum()) - np.log(share[1] / share[1].sum())
     model = QualityModel(ratio * _support_vectors(ratio[found], found, first, label, cost, passes, seed), 1.0, 0.0)
     tested = rows[held] if rows["label"][held].nunique() > 1 else rows
-    model.slope, model.offset = calibration(model.margins(pa.array(tested["text"], pa.string())), tested["label"].to_numpy(), tested["weight"].to_numpy())
+    margins = np.concatenate([model.margins(x) for x in slices(pa.array(tested["text"], pa.string()))])
+    model.slope, model.offset = calibration(margins, tested["label"].to_numpy(), tested["weight"].to_numpy())
     return model
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trustmark.llm.labels import calibration
-from trustmark.llm.words import Words, split_words
+from trustmark.llm.words import Words, slices, split_words
 
 #: Words and their beginnings (of so many bytes) are hashed to 2 ** BITS vectors of SIZE numbers.
 BITS, SIZE, BEGINNINGS = 17, 8, (4, 5, 6, 7)
@@ -107,7 +107,8 @@ def train(rows: pd.DataFrame, passes: int = 15, rate: float = 0.1, batch: int =
         for i in pick.permutation(len(data)):
             _learn(model, *data[i], share, rate / (1 + step / 5))
     tested = rows[held] if rows["label"][held].nunique() > 1 else rows
-    margins, label, weight = model.margins(pa.array(tested["text"], pa.string())).astype(float), tested["label"].to_numpy(), tested["weight"].to_numpy()
+    margins = np.concatenate([model.margins(x) for x in slices(pa.array(tested["text"], pa.string()))]).astype(float)
+    label, weight = tested["label"].to_numpy(), tested["weight"].to_numpy()
     model.slope, model.offset = calibration(margins, label, weight)
     score = 1 / (1 + np.exp(-np.clip(model.slope * margins + model.offset, -30, 30)))
     model.thresholds = {None: _threshold(score, label, weight, 0.5)}

@@ -148,3 +148,8 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = CH
             to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+
+
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """An array of texts in parts of about CHUNK_BYTES."""
+    return (x.column(0) for x in chunks(iter([pa.record_batch([texts], ["text"])])))
