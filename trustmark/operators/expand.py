@@ -25,16 +25,16 @@ def with_days(df: DataFrame, first: date, last: date, name: str = "day") -> Data
     return df.select("*", F.explode(F.sequence(F.lit(first), F.lit(last))).alias(name))
 
 
-# Largest list shipped inline to every row; beyond it the planner joins the two sides itself.
-INLINE_LIMIT = 10_000
+# Parts that the second side of a product is dealt to.
+PARTS = 16
 
 
-def with_each_bounded(df: DataFrame, small: DataFrame, limit: int = INLINE_LIMIT) -> DataFrame:
-    """:func:`with_each` for a side whose size is not bounded by construction.
+def with_all(df: DataFrame, other: DataFrame) -> DataFrame:
+    """Every row of ``df`` paired with every row of ``other``, where that product is the output and either side grows.
 
-    Its rows are counted first; within ``limit`` it is inlined, otherwise the
-    product is left to the planner, which broadcasts or shuffles by measured size.
+    ``other`` is dealt to PARTS parts and each row of ``df`` meets each part once, by an equal part number. So one
+    plan serves every size, and the planner broadcasts, shuffles and splits it like any other join.
     """
-    if small.count() <= limit:
-        return with_each(df, small)
-    return df.crossJoin(small)
+    part = F.pmod(F.xxhash64(*other.columns), F.lit(PARTS)).cast("int")
+    dealt = df.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return dealt.join(other.withColumn("_part", part), "_part").drop("_part")

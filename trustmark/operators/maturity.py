@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trustmark.functions import normalize_status, strip_all, utc_date
 from trustmark.operators.asof import day_span, lookup_as_of, validity_intervals
-from trustmark.operators.expand import with_days, with_each, with_each_bounded
+from trustmark.operators.expand import with_all, with_days, with_each
 from trustmark.session import ts_lit
 
 SECURITY_DIMENSION = "Security"
@@ -72,7 +72,7 @@ def latest_scoped(log: DataFrame, checks: DataFrame | None = None) -> DataFrame:
     global_best = (
         _only_checks(log.where(F.col("env").isNull()), checks).groupBy("check_id").agg(F.max(_report()).alias("g"))
     )
-    expanded = with_each_bounded(status_envs(log), global_best)
+    expanded = with_all(status_envs(log), global_best)
     both = scoped.join(expanded, ["env", "check_id"], "full")
     best = F.coalesce(F.col("s"), F.col("g"))
     return both.select(
@@ -103,7 +103,7 @@ def latest_any_scope(log: DataFrame) -> DataFrame:
         .agg(F.max(report(True)).alias("s"))
     )
     global_best = log.where(F.col("env").isNull()).groupBy("check_id").agg(F.max(report(False)).alias("g"))
-    both = scoped.join(with_each_bounded(status_envs(log), global_best), ["env", "check_id"], "full")
+    both = scoped.join(with_all(status_envs(log), global_best), ["env", "check_id"], "full")
     best = F.greatest(F.col("s"), F.col("g"))
     return both.select(
         "env",

@@ -47,10 +47,11 @@ def recent_readiness_runs(spark: SparkSession, base_dir: str, n: int = 20) -> Da
 
 
 def seed_gate_config(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """The configuration after inserting missing defaults (existing rows never change)."""
-    config = _config(spark, base_dir)
-    merged = gate.with_defaults(config, as_of)
-    return merged.select("env", "config_key", "value_type", "value_string", "description", "updated_at")
+    """Store the configuration, append the missing defaults to it and return it (existing rows never change)."""
+    path = f"{scratch_dir(spark, 'config')}/maturity_config"
+    sinks.append(_config(spark, base_dir), path)
+    seed_config_table(spark, path, as_of)
+    return sinks.read(spark, path).select("env", "config_key", "value_type", "value_string", "description", "updated_at")
 
 
 def seed_config_table(spark: SparkSession, config_path: str, as_of=None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trustmark import sinks
 from trustmark.operators import maturity
 from trustmark.operators.history import SPAN_END, SPAN_START
+from trustmark.schemas import CHECK_RESULT, RUN_RESULT
 from trustmark.session import checkpoint_root, scratch_dir
 from trustmark.sources import uploads
 from trustmark.sources.tables import read_table
@@ -75,13 +76,13 @@ def check_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
     from pyspark.sql import Window
 
     from trustmark.functions import utc_date
-    from trustmark.operators.expand import with_each_bounded
+    from trustmark.operators.expand import with_all
 
     log = _log(spark, base_dir)
     envs = maturity.status_envs(log)
     scoped = log.where(F.col("env").isNotNull() & (F.col("env") != "")).withColumn("from_global", F.lit(False))
     # Every global report applies to every environment: the product is the output itself.
-    global_rows = with_each_bounded(log.where(F.col("env").isNull()).drop("env"), envs).withColumn(
+    global_rows = with_all(log.where(F.col("env").isNull()).drop("env"), envs).withColumn(
         "from_global", F.lit(True)
     )
     rows = scoped.unionByName(global_rows).withColumn("_day", utc_date(F.col("updated_at")))
@@ -138,7 +139,7 @@ def load_baseline_statuses(spark: SparkSession, base_dir: str, as_of=None, statu
     batch = maturity.baseline_statuses(_catalog(spark, base_dir), _requests(spark, base_dir), as_of)
     path = status_path or f"{scratch_dir(spark, 'status')}/{STATUS_TABLE}"
     sinks.append(batch, path)
-    return sinks.read(spark, path)
+    return batch
 
 
 def maturity_score_history(spark: SparkSession, base_dir: str, start: date = SPAN_START, end: date = SPAN_END) -> DataFrame:
@@ -151,10 +152,12 @@ def request_checks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_result_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = request_checks(spark, base_dir)
-    return rows.select(
+    """The per-check rows of every deployment run, as an evaluation stored them."""
+    root = scratch_dir(spark, "maturity")
+    evaluate_and_store(spark, base_dir, root)
+    return sinks.read(spark, f"{root}/{CHECK_RESULTS_TABLE}", CHECK_RESULT).select(
         "request_id",
-        F.col("requested_at").alias("collected_at"),
+        "collected_at",
         "env",
         "run_id",
         "commit_sha",
@@ -175,8 +178,8 @@ def run_summaries(checks: DataFrame) -> DataFrame:
 
 
 def evaluate_maturity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Total, verdict and reasons of each deployment run's environment."""
-    return run_summaries(request_checks(spark, base_dir)).select(
+    """Total, verdict and reasons of each deployment run's environment, validated, evaluated and stored."""
+    return evaluate_and_store(spark, base_dir).select(
         "request_id", "env", "run_id", "total_score", "overall_status", "blocked_reasons", "warned_reasons"
     )
 
@@ -212,7 +215,7 @@ def evaluate_and_store(spark: SparkSession, base_dir: str, out_root: str | None
         "request_id",
     )
     sinks.append(summaries, f"{root}/{RESULTS_TABLE}", partition_by=["env"])
-    return sinks.read(spark, f"{root}/{RESULTS_TABLE}")
+    return sinks.read(spark, f"{root}/{RESULTS_TABLE}", RUN_RESULT)
 
 
 def check_result_rows_from(checks: DataFrame) -> DataFrame:
@@ -249,6 +252,25 @@ def load_status_uploads(spark: SparkSession, base_dir: str, status_path: str, mo
     return uploads.upload_rejections(parsed)
 
 
+def recent_maturity_runs(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """Evaluate and store every run, then list the ``n`` newest stored summaries of each environment."""
+    root = scratch_dir(spark, "maturity")
+    evaluate_and_store(spark, base_dir, root)
+    return recent_results(spark, f"{root}/{RESULTS_TABLE}", n).select(
+        "env", "position", "collected_at", "request_id", "run_id", "commit_sha", "total_score", "overall_status", "blocked_reasons", "warned_reasons"
+    )
+
+
+def numbered_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole checklist in the order of its ids, numbered from 1."""
+    from pyspark.sql import Window
+
+    position = F.row_number().over(Window.orderBy("check_id"))
+    return _catalog(spark, base_dir).select(
+        position.alias("position"), "check_id", "dimension", "check_name", F.col("weight").cast("int").alias("weight"), "pass_criteria"
+    ).orderBy("position")
+
+
 def list_checks(df: DataFrame, limit: int | None = None) -> DataFrame:
     """Definitions or a status snapshot ordered by check id, optionally the first ``limit``."""
     ordered = df.orderBy("check_id")
@@ -259,17 +281,13 @@ def recent_results(spark: SparkSession, results_path: str, n: int = 20) -> DataF
     """The ``n`` newest stored run summaries of each environment."""
     from pyspark.sql import Window
 
-    from trustmark.schemas import RUN_RESULT
-
     results = sinks.read(spark, results_path, RUN_RESULT)
-    w = Window.partitionBy("env").orderBy(F.desc("collected_at"), F.desc("run_id"))
+    w = Window.partitionBy("env").orderBy(F.desc("collected_at"), F.desc("request_id"))
     return results.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
 
 
 def check_history(spark: SparkSession, check_results_path: str, env: str) -> DataFrame:
     """Stored per-check rows of one environment (only its partition is read), newest run first."""
-    from trustmark.schemas import CHECK_RESULT
-
     rows = sinks.read_history(spark, check_results_path, env, CHECK_RESULT)
     return rows.orderBy(F.desc("collected_at"), F.asc("check_id"))
 

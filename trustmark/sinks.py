@@ -50,6 +50,8 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType | str, parti
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows; with ``partition_by`` the table is laid out by those columns."""
+    if partition_by:  # a few files for each value: large ones are split, small ones share a task
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
