@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from trustmark.operators.asof import lookup_as_of, validity_intervals
+from trustmark.operators.asof import latest_as_of
 from trustmark.plans import maturity as jobs
 
 T0 = datetime(2026, 10, 1, tzinfo=timezone.utc)
@@ -51,8 +51,8 @@ def test_point_in_time_with_a_hot_key(spark):
     rnd = random.Random(5)
     left_rows = [(i, rnd.choice(["hot", "a", "-"]), T0 + timedelta(minutes=rnd.randrange(0, 60 * 24 * 22))) for i in range(500)]
     left = spark.createDataFrame(left_rows, "id int, k string, t timestamp")
-    iv = validity_intervals(right, ["k"], "t", F.struct("v"), "val")
-    got = {r.id: (r.val.v if r.val else None) for r in lookup_as_of(left, ["k"], "t", iv, ["k"], "val").collect()}
+    found = latest_as_of(left, ["k"], "t", right, ["k"], "t", F.struct("v"), "val")
+    got = {r.id: (r.val.v if r.val else None) for r in found.collect()}
     for i, k, t in left_rows:
         seen = [(rt, rv) for rk, rt, rv in [(r[3] or "-", r[4], r[1]) for r in rows] if rk == k and rt <= t]
         want = max(seen)[1] if seen else None

@@ -16,10 +16,11 @@ from trustmark.functions.text import (
     score_band,
     strip_all,
 )
-from trustmark.functions.time import day_start, utc_date
+from trustmark.functions.time import day_start, end_of, utc_date
 
 __all__ = [
     "day_start",
+    "end_of",
     "first_field",
     "is_json_object",
     "is_valid_json",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, time, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +18,8 @@ def utc_date(ts: Column) -> Column:
 def day_start(day: Column) -> Column:
     """Midnight UTC at the start of a date."""
     return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY))
+
+
+def end_of(day: date) -> Column:
+    """The first moment after a UTC day, as a literal that a scan can filter by."""
+    return F.lit(datetime.combine(day + timedelta(days=1), time.min, timezone.utc))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trustmark.functions import strip_all
-from trustmark.operators.asof import day_span, lookup_as_of, validity_intervals
+from trustmark.operators.asof import latest_as_of
 from trustmark.session import ts_lit
 
 FALLBACK_ENV = "*"
@@ -153,17 +153,13 @@ def gate_history(requests: DataFrame, config: DataFrame, readiness: DataFrame) -
     req = gate_requests(requests).select("request_id", "requested_at", "gate_env", "param_mode", "override")
     rows = config.where(F.col("config_key") == MODE_KEY)
     setting = F.struct(F.col("value_string").alias("v"))
-    exact_iv = validity_intervals(rows.where(F.col("env") != FALLBACK_ENV), ["env"], "updated_at", setting, "x")
-    star_iv = validity_intervals(rows.where(F.col("env") == FALLBACK_ENV), ["config_key"], "updated_at", setting, "star")
-    snap = F.struct(F.col("run_id").alias("run_id"), F.col("blocked_reasons").alias("blocked_reasons"))
-    snap_iv = validity_intervals(readiness, ["env"], "collected_at", snap, "snap")
-
-    span = day_span(req, "requested_at")
-    with_exact = lookup_as_of(req, ["gate_env"], "requested_at", exact_iv, ["env"], "x", span)
-    with_star = lookup_as_of(
-        with_exact.withColumn("_key", F.lit(MODE_KEY)), ["_key"], "requested_at", star_iv, ["config_key"], "star", span
+    exact, fallback = rows.where(F.col("env") != FALLBACK_ENV), rows.where(F.col("env") == FALLBACK_ENV)
+    with_exact = latest_as_of(req, ["gate_env"], "requested_at", exact, ["env"], "updated_at", setting, "x")
+    with_star = latest_as_of(
+        with_exact.withColumn("_env", F.lit(FALLBACK_ENV)), ["_env"], "requested_at", fallback, ["env"], "updated_at", setting, "star"
     )
-    with_snap = lookup_as_of(with_star, ["gate_env"], "requested_at", snap_iv, ["env"], "snap", span)
+    snap = F.struct("run_id", "blocked_reasons")
+    with_snap = latest_as_of(with_star, ["gate_env"], "requested_at", readiness, ["env"], "collected_at", snap, "snap")
     value = F.coalesce(F.col("x"), F.col("star")).v
     config_value = F.when(_blank(value), F.lit(DEFAULT_MODE)).otherwise(value)
     mode = final_mode(F.col("param_mode"), config_value, F.col("override"))

@@ -13,8 +13,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trustmark.functions import normalize_status, strip_all, utc_date
-from trustmark.operators.asof import day_span, lookup_as_of, validity_intervals
+from trustmark.functions import end_of, normalize_status, strip_all, utc_date
+from trustmark.operators.asof import latest_as_of
 from trustmark.operators.expand import with_all, with_days, with_each
 from trustmark.session import ts_lit
 
@@ -237,12 +237,11 @@ def scored_as_of_requests(catalog: DataFrame, log: DataFrame, requests: DataFram
     checks = catalog.select("check_id", "dimension", "check_name", F.col("weight").cast("int").alias("weight"))
     req = normalized_requests(requests)
     rc = with_each(req, checks)
-    span = day_span(req, "requested_at")
-    value = F.struct(F.col("status").alias("status"), F.col("notes").alias("notes"))
-    scoped_iv = validity_intervals(log.where(F.col("env").isNotNull()), ["env", "check_id"], "updated_at", value, "s")
-    global_iv = validity_intervals(log.where(F.col("env").isNull()), ["check_id"], "updated_at", value, "g")
-    with_s = lookup_as_of(rc, ["env", "check_id"], "requested_at", scoped_iv, ["env", "check_id"], "s", span)
-    with_g = lookup_as_of(with_s, ["check_id"], "requested_at", global_iv, ["check_id"], "g", span)
+    value = F.struct("status", "notes")
+    scoped, everywhere = log.where(F.col("env").isNotNull()), log.where(F.col("env").isNull())
+    keys = ["env", "check_id"]
+    with_s = latest_as_of(rc, keys, "requested_at", scoped, keys, "updated_at", value, "s")
+    with_g = latest_as_of(with_s, ["check_id"], "requested_at", everywhere, ["check_id"], "updated_at", value, "g")
     best = F.coalesce(F.col("s"), F.col("g"))
     rows = with_g.withColumns({"status": best.status, "notes": best.notes}).drop("s", "g")
     return score_rows(rows)
@@ -255,9 +254,9 @@ def daily_scored_checks(catalog: DataFrame, log: DataFrame, start: date, end: da
     forward with a running max over a dense ``env x check x day`` grid; the
     global timeline is tiny (checks x days) and joined per (check, day).
     """
-    report = _report()
+    report = F.struct("updated_at", "status")
     day = F.greatest(utc_date(F.col("updated_at")), F.lit(start))
-    visible = log.withColumn("day", day).where(F.col("day") <= F.lit(end))
+    visible = log.where(F.col("updated_at") < end_of(end)).withColumn("day", day)
     checks = catalog.select("check_id", "dimension", F.col("weight").cast("int").alias("weight"))
     to_date = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -282,8 +281,7 @@ def daily_scored_checks(catalog: DataFrame, log: DataFrame, start: date, end: da
         F.max("s_day").over(to_date.partitionBy("env", "check_id")).alias("s"),
     )
     rows = carried.join(global_carried, ["check_id", "day"], "left")
-    best = F.coalesce(F.col("s"), F.col("g"))
-    return score_rows(rows.withColumns({"status": best.status, "notes": best.notes})).drop("s", "g")
+    return score_rows(rows.withColumn("status", F.coalesce("s", "g")["status"])).drop("s", "g")
 
 
 def daily_maturity(catalog: DataFrame, log: DataFrame, start: date, end: date) -> DataFrame:
