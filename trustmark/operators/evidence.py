@@ -131,3 +131,24 @@ def usable_payloads(raw: DataFrame, feed: str) -> DataFrame:
     names = ASSET_NAME_FIELDS if feed == "assets" else EVIDENCE_NAME_FIELDS
     classified = classify_payloads(raw, feed, names)
     return classified.where(F.col("reason").isNull()).select("ingested_at", "payload")
+
+
+# The payload field that identifies a record, per feed.
+RECORD_IDS = {"monitors": "monitor_id", "alerts": "id", "assets": "id"}
+
+
+def with_record_id(raw: DataFrame, field: str, wanted: bool = True) -> DataFrame:
+    """Raw rows with the text of their id field as ``record_id``, or with ``wanted`` false those without an id."""
+    named = raw.select("ingested_at", "payload", F.json_tuple("payload", field).alias("record_id"))
+    usable = F.col("record_id").isNotNull() & is_valid_json(F.col("payload"))
+    return named.where(usable if wanted else ~usable)
+
+
+def newest_versions(raw: DataFrame, field: str) -> DataFrame:
+    """One row per record: its newest payload, when it was first and last ingested, and how many rows it had."""
+    agg = with_record_id(raw, field).groupBy("record_id").agg(
+        F.max(F.struct("ingested_at", "payload")).alias("r"),
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.count(F.lit(1)).alias("copies"),
+    )
+    return agg.select("record_id", "r.ingested_at", "r.payload", "first_ingested_at", "copies")

@@ -375,7 +375,6 @@ def definition_violations(catalog: DataFrame) -> DataFrame:
     return out
 
 
-
 def daily_dimensions(catalog: DataFrame, log: DataFrame, start: date, end: date) -> DataFrame:
     """Points earned and possible per environment, dimension and day of the span."""
     scored = daily_scored_checks(catalog, log, start, end)
@@ -385,3 +384,32 @@ def daily_dimensions(catalog: DataFrame, log: DataFrame, start: date, end: date)
         F.count_if(F.col("status_norm") == "Fail").alias("fail_count"),
         F.count_if(F.col("status_norm") == "Unknown").alias("unknown_count"),
     )
+
+
+def numbered_runs(summaries: DataFrame) -> DataFrame:
+    """Each stored run with its number within its environment, counted from the newest."""
+    newest_first = Window.partitionBy("env").orderBy(F.desc("collected_at"), F.desc("request_id"))
+    return summaries.select("env", "request_id", F.row_number().over(newest_first).cast("long").alias("run_number"))
+
+
+def with_previous_status(results: DataFrame, runs: DataFrame) -> DataFrame:
+    """Stored check results with their run's number and the check's status in the environment's run before."""
+    rows = results.join(runs.select("request_id", "run_number"), "request_id")
+    older = rows.select(
+        "env", "check_id", (F.col("run_number") - 1).alias("run_number"), F.col("status_norm").alias("previous_status")
+    )
+    return rows.join(older, ["env", "check_id", "run_number"], "left").select(
+        "env",
+        "run_number",
+        "collected_at",
+        "request_id",
+        "run_id",
+        "check_id",
+        "dimension",
+        "weight",
+        "status_norm",
+        "previous_status",
+        "score",
+        "weighted_score",
+        "notes",
+    )

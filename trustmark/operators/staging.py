@@ -7,6 +7,8 @@ normalises the dataset name with :func:`name_key`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,11 +54,15 @@ def stage_monitors(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_alerts(raw: DataFrame) -> DataFrame:
-    """Alert rows with name, UTC alert date of ingestion and severity (or priority) as given."""
+def stage_alerts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Alert rows with name, UTC alert date of ingestion and severity (or priority) as given.
+
+    ``keep`` names further columns of ``raw`` to carry along.
+    """
     fields = EVIDENCE_NAME_FIELDS + ["severity", "priority"]
     df = with_fields(raw.where(F.col("payload").isNotNull()), "payload", fields)
     return df.select(
+        *keep,
         "ingested_at",
         utc_date(F.col("ingested_at")).alias("alert_date"),
         name_key(first_field(EVIDENCE_NAME_FIELDS)).alias("dataset_name"),

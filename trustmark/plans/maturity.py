@@ -194,14 +194,15 @@ def evaluate_and_store(spark: SparkSession, base_dir: str, out_root: str | None
     catalog = _catalog(spark, base_dir)
     require_valid_definitions(catalog)
     sinks.overwrite(catalog, f"{root}/{DEFINITION_TABLE}")
+    return store_results(spark, request_checks(spark, base_dir), root)
+
+
+def store_results(spark: SparkSession, checks: DataFrame, root: str) -> DataFrame:
+    """Append scored checks and the summary of each of their runs; returns the stored summaries."""
     checkpoint_root(spark)
     # Both tables derive from the same scored rows; cut the lineage once.
-    checks = request_checks(spark, base_dir).checkpoint(eager=True)
-    sinks.append(
-        check_result_rows_from(checks),
-        f"{root}/{CHECK_RESULTS_TABLE}",
-        partition_by=["env"],
-    )
+    checks = checks.checkpoint(eager=True)
+    sinks.append(check_result_rows_from(checks), f"{root}/{CHECK_RESULTS_TABLE}", partition_by=["env"])
     summaries = run_summaries(checks).select(
         F.col("requested_at").alias("collected_at"),
         "env",
@@ -295,3 +296,43 @@ def check_history(spark: SparkSession, check_results_path: str, env: str) -> Dat
 def maturity_dimension_history(spark: SparkSession, base_dir: str, start: date = SPAN_START, end: date = SPAN_END) -> DataFrame:
     """Dimension points per environment and day, to see which dimension moved a total."""
     return maturity.daily_dimensions(_catalog(spark, base_dir), _log(spark, base_dir), start, end)
+
+
+def maturity_check_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Evaluate and store every run, then list its checks, newest run first, with their status in the run before."""
+    root = scratch_dir(spark, "maturity")
+    runs = maturity.numbered_runs(evaluate_and_store(spark, base_dir, root))
+    stored = sinks.read(spark, f"{root}/{CHECK_RESULTS_TABLE}", CHECK_RESULT)
+    return maturity.with_previous_status(stored, runs).orderBy("env", "run_number", "check_id")
+
+
+def load_and_score_statuses(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Load each run's upload and score the run's environment with all statuses loaded by then.
+
+    Only runs in append mode add to the stored status log. Rejected uploads are stored with their reason, and every
+    other run with its summary and check results.
+    """
+    root, catalog = out_root or scratch_dir(spark, "status-loads"), _catalog(spark, base_dir)
+    require_valid_definitions(catalog)
+    checkpoint_root(spark)
+    parsed = uploads.parsed_uploads(read_table(spark, base_dir, "status_uploads")).checkpoint(eager=True)
+    known = read_table(spark, base_dir, "status_uploads").select("upload_id")
+    loads = uploads.load_results(read_table(spark, base_dir, "status_load_runs"), known, parsed)
+    loads = loads.checkpoint(eager=True)
+    sinks.overwrite(loads.where(F.col("result") == "rejected"), f"{root}/rejected_loads")
+
+    added = uploads.loaded_statuses(loads.where(F.col("result") == "appended"), parsed)
+    log = _log(spark, base_dir)
+    sinks.append(log.unionByName(added), f"{root}/{STATUS_TABLE}")
+    requests = loads.where(F.col("result") != "rejected").select(
+        F.col("load_id").alias("request_id"),
+        F.col("started_at").alias("requested_at"),
+        "env",
+        F.col("load_id").cast("string").alias("run_id"),
+        F.lit(None).cast("string").alias("commit_sha"),
+    )
+    checks = maturity.scored_as_of_requests(catalog, sinks.read(spark, f"{root}/{STATUS_TABLE}", log.schema), requests)
+    summaries = store_results(spark, checks, root).select(
+        F.col("request_id").alias("load_id"), "total_score", "overall_status", "blocked_reasons", "warned_reasons"
+    )
+    return loads.select("load_id", "env", "result", "entry_count").join(summaries, "load_id", "left")

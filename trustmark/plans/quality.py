@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustmark import sinks
-from trustmark.operators import evidence, history, quality, seed, staging
+from trustmark.operators import catalog, evidence, history, quality, seed, staging
 from trustmark.session import scratch_dir
 from trustmark.sources.tables import read_table
 
@@ -236,3 +236,34 @@ def evidence_freshness(spark: SparkSession, base_dir: str, as_of=None) -> DataFr
     """Hours since each active dataset's newest monitor, alert and catalog evidence."""
     ev = staged_evidence(spark, base_dir)
     return quality.evidence_freshness(ev.inventory, ev.monitors, ev.alerts, ev.assets, as_of)
+
+
+def catalog_fact_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods of unchanged endorsement, owner, steward and lineage per dataset name, for audits."""
+    return catalog.fact_periods(stage_assets(spark, base_dir))
+
+
+def route_alerts_to_owners(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each alert once, with the owner and steward its dataset had at the time."""
+    return catalog.routed_alerts(read_table(spark, base_dir, "alert_feed"), stage_assets(spark, base_dir))
+
+
+def compact_evidence(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the newest version of each evidence record, one table per feed, and report on every record.
+
+    ``<feed>`` holds raw rows (ingested_at, payload) that can stand in for the feed, ``<feed>_records`` the same with
+    id and counts, and ``<feed>_without_id`` the rows that no record can claim. The feeds stay as they are.
+    """
+    root, reports = out_dir or scratch_dir(spark, "compacted"), []
+    feeds = {"monitors": "monitor_feed", "alerts": "alert_feed", "assets": "asset_feed"}
+    for feed, table in feeds.items():
+        raw, field = read_table(spark, base_dir, table), evidence.RECORD_IDS[feed]
+        records = f"{root}/{feed}_records"
+        sinks.overwrite(evidence.newest_versions(raw, field), records)
+        stored = sinks.read(spark, records)
+        sinks.overwrite(stored.select("ingested_at", "payload"), f"{root}/{feed}")
+        sinks.overwrite(
+            evidence.with_record_id(raw, field, wanted=False).select("ingested_at", "payload"), f"{root}/{feed}_without_id"
+        )
+        reports.append(stored.select(F.lit(feed).alias("feed"), "record_id", "ingested_at", "payload", "first_ingested_at", "copies"))
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])
