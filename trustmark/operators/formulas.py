@@ -1,30 +1,36 @@
 """Scoring with the stored metric definitions instead of the built-in rules.
 
-Each stored ``formula`` names one of the scoring rules this engine knows
-(the rule texts below); a definition whose formula is unknown is reported
-as unscored rather than guessed. Stored weights replace the fixed weight of
-20, and each metric is banded with its own stored thresholds such as
-``">=95"``.
+A stored ``formula`` is a SQL expression over the columns of the dataset 360, a condition such as
+``endorsed ? 100 : 40``, or the name of a built-in rule. Only columns, numbers, operators and the words below may
+occur in it. A definition whose formula can't be evaluated is reported as unscored rather than guessed. Stored weights
+replace the fixed weight of 20, and each metric is banded with its own stored thresholds such as ``">=95"``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from trustmark.functions import score_band
-from trustmark.operators.expand import with_each
 from trustmark.operators.quality import metric_values
 
-# Formula texts as stored in metric definitions, in the order of the built-in metrics.
-KNOWN_FORMULAS = [
-    "monitored_flag * 100",
-    "bucket(alert_count_7d)",
-    "endorsed ? 100 : 40",
-    "owner and steward present",
-    "lineage_present ? 100 : 50",
+# Words that a formula may use besides column names.
+FORMULA_WORDS = [
+    "and", "between", "case", "coalesce", "else", "end", "false", "greatest", "if", "in", "is", "least", "not", "null",
+    "nullif", "or", "round", "then", "true", "when",
 ]
 
+# Built-in rules that a formula may name, with their place among the built-in metrics.
+NAMED_RULES = {"bucket(alert_count_7d)": 1, "owner and steward present": 3}
+
+_SYMBOLS = r"[\w\s.,()+\-*/%<>=!?:]+"
+_CONDITION = r"([^?:]+)\?([^?:]+):([^?:]+)"
 _THRESHOLD = r"^\s*(>=|<=|>|<|=)\s*(-?[0-9]+(?:\.[0-9]+)?)\s*$"
 
 
@@ -50,20 +56,48 @@ def stored_definitions(definitions: DataFrame) -> DataFrame:
     return best.select("metric_id", "d.*")
 
 
+@contextmanager
+def _null_on_error(spark: SparkSession) -> Iterator[None]:
+    """Expressions resolved inside give null where they would fail, as in a division by zero."""
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+
+
+def formula_column(rows: DataFrame, formula: str | None) -> Column | None:
+    """The score that a formula gives for each of these rows, or None when it can't be evaluated."""
+    text = (formula or "").strip()
+    if text in NAMED_RULES:
+        facts = ["monitored_dataset_flag", "alert_count_7d", "endorsed", "owner", "steward", "lineage_present"]
+        return metric_values(*map(F.col, facts))[NAMED_RULES[text]].cast("double")
+    words = {w.lower() for w in re.findall(r"[A-Za-z_]\w*", text)}
+    if not re.fullmatch(_SYMBOLS, text) or not words <= {*FORMULA_WORDS, *rows.columns}:
+        return None
+    score = F.expr(re.sub(f"^{_CONDITION}$", r"if(\1, \2, \3)", text))
+    try:
+        numeric = isinstance(rows.select(score).schema[0].dataType, NumericType)
+    except AnalysisException:
+        return None
+    return score.cast("double") if numeric else None
+
+
 def formula_scores(d360: DataFrame, definitions: DataFrame) -> DataFrame:
-    """Per 360 row and stored metric: score by its formula, stored weight and its own band."""
-    values = metric_values(
-        F.col("monitored_dataset_flag"),
-        F.col("alert_count_7d"),
-        F.col("endorsed"),
-        F.col("owner"),
-        F.col("steward"),
-        F.col("lineage_present"),
-    )
-    score = F.lit(None).cast("double")
-    for text, value in reversed(list(zip(KNOWN_FORMULAS, values))):
-        score = F.when(F.trim(F.col("formula")) == text, value.cast("double")).otherwise(score)
-    rows = with_each(d360, stored_definitions(definitions)).withColumn("metric_score", score)
+    """Per 360 row and stored metric: score by its formula, stored weight and its own band.
+
+    The definitions are a list that people maintain, so they are read while the query is built.
+    """
+    facts = d360.withColumn("monitored_flag", F.col("monitored_dataset_flag"))
+    fields = "metric_id string, metric_name string, weight double, threshold_green string, threshold_yellow string"
+    with _null_on_error(d360.sparkSession):
+        metrics = []
+        for d in stored_definitions(definitions).collect():
+            score = formula_column(facts, d.formula)
+            stored = [d.metric_id, d.metric_name, d.weight, d.threshold_green, d.threshold_yellow]
+            metrics.append(F.struct(*map(F.lit, stored), F.lit(None) if score is None else score))
+        rows = facts.select("*", F.inline(F.array(*metrics).cast(f"array<struct<{fields}, metric_score double>>")))
     status = (
         F.when(F.col("metric_score").isNull(), F.lit("Unscored"))
         .when(meets(F.col("metric_score"), F.col("threshold_green")), F.lit("Green"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustmark import sinks
-from trustmark.operators import catalog, evidence, history, quality, seed, staging
+from trustmark.operators import catalog, evidence, formulas, history, quality, seed, staging
 from trustmark.session import scratch_dir
 from trustmark.sources.tables import read_table
 
@@ -217,19 +217,14 @@ def seed_view_differences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def evaluate_metric_formulas(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Dataset scores from the stored formulas, weights and thresholds of the metric definitions."""
-    from trustmark.operators import formulas
-
     definitions = staging.stage_metric_definitions(read_table(spark, base_dir, "metric_registry"))
     metrics = formulas.formula_scores(dataset_360(spark, base_dir, as_of), definitions)
     return formulas.formula_dataset_scores(metrics)
 
 
 def metric_formula_scores(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Per dataset and stored metric: the formula's score and the metric's own band."""
-    from trustmark.operators import formulas
-
-    definitions = staging.stage_metric_definitions(read_table(spark, base_dir, "metric_registry"))
-    return formulas.formula_scores(dataset_360(spark, base_dir, as_of), definitions)
+    """Per dataset and metric of ``metric_formulas``: the formula's score and the metric's own band."""
+    return formulas.formula_scores(dataset_360(spark, base_dir, as_of), read_table(spark, base_dir, "metric_formulas"))
 
 
 def evidence_freshness(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
