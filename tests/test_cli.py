@@ -3,6 +3,7 @@
 import pytest
 
 from trustmark.__main__ import find_job, main
+from trustmark.plans.gate import GateFailure
 
 
 def test_runner_writes_job_output(spark, data_dir, tmp_root):
@@ -15,3 +16,11 @@ def test_runner_writes_job_output(spark, data_dir, tmp_root):
 def test_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+def test_gate_fails_the_run_after_writing_its_decisions(spark, data_dir, tmp_root):
+    out = f"{tmp_root}/decisions"
+    with pytest.raises(GateFailure):
+        main(["release_gate", f"{data_dir}/sf0.001", out])
+    decisions = spark.read.parquet(out)
+    assert decisions.count() == spark.read.parquet(f"{data_dir}/sf0.001/deploy_requests.parquet").count()

@@ -2,7 +2,8 @@
 
 Jobs are the ``(spark, base_dir)`` functions of :mod:`trustmark.plans` and
 :mod:`trustmark.streaming.jobs`; the result is written as parquet (or shown
-when no output path is given).
+when no output path is given). Gate and validation jobs fail the run once
+their result is written, if it holds a blocked deployment or a violation.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from trustmark.streaming import jobs as streaming
 
 MODULES = (quality, maturity, gate, ingest, streaming)
 
+# What fails a run after its result is written.
+FINAL_CHECKS = {"release_gate": gate.enforce, "validate_check_definitions": maturity.stop_on_violations}
+
 
 def find_job(name: str):
     for module in MODULES:
@@ -45,6 +49,9 @@ def main(argv: list[str] | None = None) -> int:
         df.write.mode(args.mode).parquet(args.out_path)
     else:
         df.show(50, truncate=False)
+        print(f"{df.count()} rows in all; give an output path to keep them")
+    if args.job in FINAL_CHECKS:
+        FINAL_CHECKS[args.job](df)
     return 0
 
 

@@ -63,8 +63,11 @@ def seed_config_table(spark: SparkSession, config_path: str, as_of=None) -> Data
 
 
 def release_gate(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Decision per request; the configuration gets its '*' default first when missing."""
-    config = gate.with_defaults(_config(spark, base_dir), as_of)
+    """Decision per request; the stored configuration gets its '*' default first when missing.
+
+    :func:`enforce` then fails the run; the command line does so once the decisions are written.
+    """
+    config = seed_gate_config(spark, base_dir, as_of)
     return gate.release_gate(_requests(spark, base_dir), config, _readiness(spark, base_dir))
 
 

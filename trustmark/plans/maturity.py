@@ -117,7 +117,12 @@ def validate_check_definitions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def require_valid_definitions(catalog: DataFrame) -> None:
     """Stop the run when any definition rule is broken."""
-    problems = maturity.definition_violations(catalog).limit(20).collect()
+    stop_on_violations(maturity.definition_violations(catalog))
+
+
+def stop_on_violations(violations: DataFrame) -> None:
+    """Fail the run with every violation of the checklist, if there is any."""
+    problems = violations.collect()
     if problems:
         listed = "; ".join(f"{r.rule}:{r.subject}:{r.detail}" for r in problems)
         raise DefinitionError(f"check definitions are invalid: {listed}")

@@ -22,12 +22,11 @@ def read_definitions(spark: SparkSession, path: str, key: str) -> DataFrame:
     cannot be split, so each file is read whole by one task.
     """
     docs = spark.read.text(path, wholetext=True).select(F.col("value").alias("doc"))
-    v = F.try_parse_json(F.col("doc"))
-    value = F.try_variant_get(v, f"$.{key}", "variant")
-    arr = F.try_variant_get(v, f"$.{key}", "array<variant>")
-    txt = F.from_json(F.get_json_object(F.col("doc"), f"$.{key}"), "array<string>")
-    zipped = F.arrays_zip(arr.alias("var"), txt.alias("txt"))
-    not_list = value.isNotNull() & ~F.is_variant_null(value) & arr.isNull()
+    # The items are parsed one by one: a variant of a whole document has a size limit, beyond which it would be null.
+    text = F.get_json_object(F.col("doc"), f"$.{key}")
+    arr = F.from_json(F.col("doc"), f"struct<`{key}`: array<variant>>")[key]
+    zipped = F.arrays_zip(arr.alias("var"), F.from_json(text, "array<string>").alias("txt"))
+    not_list = text.isNotNull() & arr.isNull()
     items = docs.select(
         F.posexplode(
             F.when(not_list, F.raise_error(F.lit(f"definition key '{key}' does not hold a list"))).otherwise(zipped)
