@@ -27,7 +27,7 @@ def boilerplate_lines(pages: DataFrame, host: str, text: str, max_share: float,
 
 
 def drop_boilerplate(
-    pages: DataFrame, host: str = "source", text: str = "text", max_share: float = 0.08, min_pages: int = 5, dropped: str | None = None
+    pages: DataFrame, host: str = "source", text: str = "text", max_share: float = 0.05, min_pages: int = 5, dropped: str | None = None
 ) -> DataFrame:
     """The same rows and columns, without the lines that more than ``max_share`` of their site's pages have.
 
