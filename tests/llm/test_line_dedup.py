@@ -31,3 +31,14 @@ def test_odd_pages(spark):
     assert all(got[i] == ("copy\nof one page", 0) for i in range(3, 11))
     assert got[11] == (long, 1)
     assert drop_boilerplate(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_near_copies_of_a_page_keep_their_content(spark):
+    story = [f"part {i} of the story" for i in range(20)]
+    copies = ["\n".join(["Menu", *story[:i], f"edited {i}", *story[i + 1 :]]) for i in range(20)]
+    others = [f"Menu\n{prose(i, 30)}" for i in range(38)]
+    thin = ["Menu\nHome and news and help\nnote 1"] + [f"Home and news and help\n{prose(i, 30)}" for i in range(50, 60)]
+    texts = copies + others + thin
+    got = cleaned(spark, texts, ["a"] * len(texts))
+    assert all(got[i] == (t.removeprefix("Menu\n"), 1) for i, t in enumerate(copies + others))
+    assert got[58] == ("note 1", 2)

@@ -9,21 +9,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _line_keys(text: Column) -> Column:
-    """A 64-bit hash for each line, null for a blank one. Outer white space doesn't count."""
-    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))))
+def _lines(text: Column) -> Column:
+    """``key, words`` of each line: a 64-bit hash, null for a blank line, and its number of words. Outer white space doesn't count."""
+    key = lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))).alias("key")
+    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.struct(key(x), F.regexp_count(x, F.lit(r"\S+")).alias("words")))
+
+
+def _mostly(lines: Column, frequent: Column) -> Column:
+    """Whether frequent lines hold more than half of a page's words."""
+    weigh = lambda total, x: total + F.when(F.array_contains(frequent, x["key"]), x["words"]).otherwise(-x["words"])
+    return F.aggregate(F.filter(lines, lambda x: x["key"].isNotNull()), F.lit(0), weigh) > 0
 
 
 def boilerplate_lines(pages: DataFrame, host: str, text: str, max_share: float, min_pages: int) -> DataFrame:
-    """The hashes of each site's boilerplate lines: ``host, lines``.
+    """The hashes of each site's frequent lines: ``host, lines, frames``.
 
-    A site's list can't outgrow its average number of lines a page divided by ``max_share``.
+    ``frames`` are those that are also frequent on pages with mostly other content; the rest may be the content of a
+    page with many near copies. A site's list can't outgrow its average number of lines a page divided by ``max_share``.
     """
-    keys = pages.select(F.col(host).alias("host"), F.array_distinct(F.filter(_line_keys(F.col(text)), lambda x: x.isNotNull())).alias("keys"))
-    totals = keys.groupBy("host").agg(F.count("*").alias("pages"))
-    counts = keys.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count("*").alias("n"))
-    frequent = counts.where(F.col("n") >= min_pages).alias("c").join(totals.alias("t"), F.col("c.host").eqNullSafe(F.col("t.host")))
-    return frequent.where(F.col("n") > max_share * F.col("pages")).groupBy("c.host").agg(F.collect_list("key").alias("lines"))
+    own = pages.select(F.col(host).alias("host"), _lines(F.col(text)).alias("own"))
+    keys = lambda: F.array_distinct(F.filter(F.transform("own", lambda x: x["key"]), lambda x: x.isNotNull()))
+    totals = own.groupBy("host").agg(F.count("*").alias("pages"))
+
+    def frequent(lines: DataFrame) -> DataFrame:
+        counts = lines.groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages).alias("c")
+        return counts.join(totals.alias("t"), F.col("c.host").eqNullSafe(F.col("t.host"))).where(F.col("n") > max_share * F.col("pages")).select("c.host", "key")
+
+    found = frequent(own.select("host", F.explode(keys()).alias("key")))
+    sites = found.groupBy(F.col("host").alias("site")).agg(F.collect_list("key").alias("lines"))
+    framed = own.join(sites, F.col("host").eqNullSafe(F.col("site"))).where(~_mostly(F.col("own"), F.col("lines")))
+    frames = frequent(framed.select("host", F.explode(F.array_intersect(keys(), "lines")).alias("key")))
+    both = found.withColumn("frame", F.lit(False)).union(frames.withColumn("frame", F.lit(True)))
+    return both.groupBy("host").agg(*(F.collect_list(F.when(F.col("frame") == frame, F.col("key"))).alias(name) for name, frame in (("lines", False), ("frames", True))))
 
 
 def drop_boilerplate(
@@ -31,12 +48,15 @@ def drop_boilerplate(
 ) -> DataFrame:
     """The same rows and columns, without the lines that more than ``max_share`` of their site's pages have.
 
-    A line must also be on ``min_pages`` pages; on one page it counts once, and blank lines stay. A page that
-    consists of such lines alone is a copy rather than a frame around content, and stays whole. Pages with a null
-    site form a site of their own; a null text stays null. ``dropped`` names a column for the number of lines that went.
+    A line must also be on ``min_pages`` pages; on one page it counts once, and blank lines stay. A page with most of
+    its words in such lines may be a near copy of others rather than content in a frame: it loses only the lines that
+    are as frequent on pages with mostly other content. A page that would lose everything stays whole. Pages with a
+    null site form a site of their own; a null text stays null. ``dropped`` names a column for the number of lines
+    that went.
     """
-    found = boilerplate_lines(pages, host, text, max_share, min_pages).select(F.col("host").alias("__host"), F.col("lines").alias("__lines"))
+    found = boilerplate_lines(pages, host, text, max_share, min_pages).select(F.col("host").alias("__host"), F.col("lines").alias("__lines"), F.col("frames").alias("__frames"))
     rows = pages.join(found, pages[host].eqNullSafe(found["__host"]), "left")
+    rows = rows.withColumn("__lines", F.when(F.col("__lines").isNotNull(), F.when(_mostly(_lines(F.col(text)), F.col("__lines")), F.col("__frames")).otherwise(F.col("__lines"))))
     lines = F.split(F.col(text), "\n")
     keep = F.filter(lines, lambda x: F.coalesce((F.trim(x) == "") | ~F.array_contains("__lines", F.xxhash64(F.trim(x))), F.lit(True)))
     rows = rows.withColumn("__kept", F.when(F.col("__lines").isNotNull(), keep))
@@ -44,4 +64,4 @@ def drop_boilerplate(
     if dropped:
         rows = rows.withColumn(dropped, F.coalesce(F.when(changed, F.size(lines) - F.size("__kept")), F.lit(0)))
     new = F.when(changed, F.array_join("__kept", "\n")).otherwise(F.col(text))
-    return rows.withColumn(text, new).drop("__host", "__lines", "__kept")
+    return rows.withColumn(text, new).drop("__host", "__lines", "__frames", "__kept")
