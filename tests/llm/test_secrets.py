@@ -1,8 +1,10 @@
 import random
 
 from helpers import documents, prose
+from pyspark.sql import functions as F
 
-from trustmark.llm.secrets import SecretFinder, candidates, find_secrets, labelled_findings
+from trustmark.llm.queries import TRAINING_ROWS, secret_findings
+from trustmark.llm.secrets import SecretFinder, candidates, common_groups, find_secrets, labelled_findings, table_groups
 
 HEX = "0123456789abcdef"
 
@@ -39,3 +41,16 @@ def test_odd_rows(spark):
     untrained = SecretFinder.fit(labelled_findings([]), [])
     assert find_secrets(documents(spark, texts), untrained).where("secret").count() == 0
     assert find_secrets(documents(spark, texts).limit(0), finder).count() == 0
+
+
+def test_rare_secrets_are_learnt_from_the_whole_table(spark, tmp_root):
+    order = [r.id for r in spark.range(TRAINING_ROWS + 300).orderBy(F.xxhash64("id"), "id").collect()]
+    rare = set(order[-20:])
+    texts = [made_up(i)[0] if i in rare else f"{prose(i, 4)} {10**15 + i} end" for i in range(len(order))]
+    documents(spark, texts).write.parquet(f"{tmp_root}/documents.parquet")
+    assert {r.doc_id for r in secret_findings(spark, tmp_root).where("secret").collect()} == rare
+
+
+def test_letter_groups_of_a_table(spark):
+    texts = [None, "", "ab", "cde", "Abc abd", "x", "yz", "été abcd"]
+    assert table_groups(documents(spark, texts)) == {x for x in common_groups([t or "" for t in texts]) if x.isascii()}

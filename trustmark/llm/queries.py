@@ -92,8 +92,7 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every string in the documents that might be a credential, with the forest's verdict."""
     docs = read_table(spark, base_dir, "documents")
-    texts = labels.sample_texts(docs, TRAINING_ROWS)
-    return secrets.find_secrets(docs, secrets.SecretFinder.fit(secrets.labelled_findings(texts), texts))
+    return secrets.find_secrets(docs, secrets.SecretFinder.fit_table(docs, TRAINING_ROWS))
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:

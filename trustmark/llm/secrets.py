@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trustmark.llm.words import chunks
+from trustmark.llm.words import chunks, text_bytes
 
 #: A run of characters that keys and tokens are made of, at least 16 long and with a digit.
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]*[0-9])[A-Za-z0-9+/_=.-]{16,}+")
@@ -44,6 +44,29 @@ def common_groups(texts: list[str], most: int = 3000) -> frozenset[str]:
     return frozenset(sorted(counts, key=lambda x: (-counts[x], x))[:most])
 
 
+def table_groups(docs: DataFrame, text: str = "text", most: int = 3000) -> frozenset[str]:
+    """The dictionary of a whole table, of the letters a to z; each task returns one count for each group at most."""
+    place = np.full(256, -1)
+    place[ord("a") : ord("z") + 1] = place[ord("A") : ord("Z") + 1] = np.arange(26)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(26**3, np.int64)
+        for batch in chunks(batches):
+            data, bounds = text_bytes(batch.column("text"))
+            letter = place[data]
+            fits = (letter[:-2] >= 0) & (letter[1:-1] >= 0) & (letter[2:] >= 0)
+            for back in (1, 2):  # not from one text into the next
+                cut = bounds[1:-1] - back
+                fits[cut[(cut >= 0) & (cut < len(fits))]] = False
+            counts += np.bincount((letter[:-2] * 676 + letter[1:-1] * 26 + letter[2:])[fits], minlength=26**3)
+        found = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(found), pa.array(counts[found])], ["letters", "n"])
+
+    counts = docs.select(F.col(text).alias("text")).mapInArrow(run, "letters long, n long").groupBy("letters").agg(F.sum("n").alias("n"))
+    top = counts.orderBy(F.desc("n"), "letters").limit(most).collect()
+    return frozenset("".join(chr(97 + r["letters"] // n % 26) for n in (676, 26, 1)) for r in top)
+
+
 def features(text: str, start: int, end: int, common: frozenset[str]) -> list[float]:
     """What the forest knows of a candidate."""
     own, before = text[start:end], text[max(0, start - CONTEXT) : start]
@@ -105,20 +128,41 @@ def train(rows: np.ndarray, secret: np.ndarray, trees: int = 40, depth: int = 8,
     return Forest(grown)
 
 
+def _labelled(text: str) -> Iterator[tuple[int, int, int]]:
+    for a, b in candidates(text):
+        if _NAMES.search(text[max(0, a - CONTEXT) : a]):
+            yield a, b, 1
+        elif not re.search("[A-Za-z]", text[a:b]) or re.fullmatch(r"[A-Za-z./_-]+[0-9]{1,4}", text[a:b]):
+            yield a, b, 0
+
+
 def labelled_findings(texts: list[str]) -> pd.DataFrame:
     """``text, start, end, secret`` for candidates that can be labelled by rule, for want of reviewed findings.
 
     A candidate assigned to a name such as ``api_key`` is a secret; one of digits and marks alone, or made of letters
     with a number at its end, isn't. Others are left out.
     """
-    rows = []
-    for text in texts:
-        for a, b in candidates(text):
-            if _NAMES.search(text[max(0, a - CONTEXT) : a]):
-                rows.append((text, a, b, 1))
-            elif not re.search("[A-Za-z]", text[a:b]) or re.fullmatch(r"[A-Za-z./_-]+[0-9]{1,4}", text[a:b]):
-                rows.append((text, a, b, 0))
-    return pd.DataFrame(rows, columns=["text", "start", "end", "secret"])
+    return pd.DataFrame([(text, *found) for text in texts for found in _labelled(text)], columns=["text", "start", "end", "secret"])
+
+
+def labelled_features(docs: DataFrame, common: frozenset[str], each: int, doc_id: str = "doc_id", text: str = "text") -> pd.DataFrame:
+    """``features, secret`` of at most ``each`` findings of either label, out of all that the rule labels in the table.
+
+    They are chosen by a hash of their place, so a rare label is found however large the table is.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            keys, texts = batch.column("key").to_pylist(), batch.column("text").to_pylist()
+            found = [(k, a, label, features(t, a, b, common)) for k, t in zip(keys, texts) for a, b, label in _labelled(t or "")]
+            key, start, label, own = zip(*found) if found else [()] * 4
+            columns = [pa.array(key, pa.int64()), pa.array(start, pa.int64()), pa.array(label, pa.int32()), pa.array(own, pa.list_(pa.float64()))]
+            yield pa.record_batch(columns, ["key", "start", "secret", "features"])
+
+    rows = docs.select(F.xxhash64(doc_id).alias("key"), F.col(text).alias("text"))
+    found = rows.mapInArrow(run, "key long, start long, secret int, features array<double>")
+    picked = [found.where(F.col("secret") == k).orderBy(F.xxhash64("key", "start"), "key", "start").limit(each) for k in (0, 1)]
+    return picked[0].union(picked[1]).toPandas().sort_values(["key", "start"], ignore_index=True)[["features", "secret"]]
 
 
 @dataclass
@@ -133,6 +177,13 @@ class SecretFinder:
         rows = np.array([features(r.text, r.start, r.end, common) for r in findings.itertuples()], float)
         return cls(train(rows, findings["secret"].to_numpy(float)), common)
 
+    @classmethod
+    def fit_table(cls, docs: DataFrame, each: int, doc_id: str = "doc_id", text: str = "text") -> SecretFinder:
+        """Fitted to at most ``each`` findings of either label, with the dictionary of all texts."""
+        common = table_groups(docs, text)
+        rows = labelled_features(docs, common, each, doc_id, text)
+        return cls(train(np.array(rows["features"].tolist(), float), rows["secret"].to_numpy(float)), common)
+
     def scores(self, text: str) -> list[tuple[int, int, float]]:
         found = candidates(text)
         if not found:
