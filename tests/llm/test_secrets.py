@@ -54,3 +54,20 @@ def test_rare_secrets_are_learnt_from_the_whole_table(spark, tmp_root):
 def test_letter_groups_of_a_table(spark):
     texts = [None, "", "ab", "cde", "Abc abd", "x", "yz", "été abcd"]
     assert table_groups(documents(spark, texts)) == {x for x in common_groups([t or "" for t in texts]) if x.isascii()}
+
+
+def test_assigned_values_are_candidates_without_their_name():
+    # All values here are made up for the test.
+    key = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"
+    values = {
+        f"API_KEY={key}": key, f"see /x?token={key}&page=2": key, f"{key[:22]}== ok": f"{key[:22]}==", f"id={key}": key,
+        'password: "Tr0ub4dor3x"': "Tr0ub4dor3x", "passwd = pa$$wörd!, then": "pa$$wörd!", "'secret': 'two words'": "two words", "Password:x": "x",
+    }
+    for text, value in values.items():
+        assert [text[a:b] for a, b in candidates(text)] == [value], text
+    assert candidates("token=" * 50_000) and candidates("a token of thanks") == []
+    texts = [made_up(i)[0] + f' password: "Tr0ub{i}dor" or secret: never tell' for i in range(100)]
+    finder = SecretFinder.fit(labelled_findings(texts), texts)
+    assert all(len(finder.scores(text)) == 1 for text in values)
+    for text, secret in ((f"API_KEY={key}", True), ('password: "Tr0ub4dor3x"', True), ("the secret: never stop", False)):
+        assert [s >= 0.5 for *_, s in finder.scores(text)] == [secret], text

@@ -1,4 +1,4 @@
-"""Finding leaked secrets: long mixed strings, and a random forest that tells credentials from look-alikes.
+"""Finding leaked secrets: long mixed strings and values assigned to telling names, and a random forest that tells credentials from look-alikes.
 
 The forest reads a candidate's length, how its characters follow each other, how much of it is made of common letter
 groups, whether it looks like a path, and the words around it. It is fitted to labelled findings.
@@ -19,19 +19,43 @@ from pyspark.sql import functions as F
 
 from trustmark.llm.words import chunks, text_bytes
 
-#: A run of characters that keys and tokens are made of, at least 16 long and with a digit.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]*[0-9])[A-Za-z0-9+/_=.-]{16,}+")
+#: A run of characters that keys and tokens are made of, with a digit; equals signs only fill up its end.
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*[0-9])[A-Za-z0-9+/_.-]{14,}+(?:={1,2}(?![A-Za-z0-9+/_=.-]))?")
+#: The least length of a candidate that isn't assigned to a telling name.
+LEAST = 16
 _DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^\W\d_]+")
-#: Names that secrets are commonly assigned to.
-_NAMES = re.compile(r"(?:secret|token|passw(?:or)?d|api_?key|access_?key|private_?key|credential)s?[\"']?\s*[:=]\s*[\"']?\Z", re.IGNORECASE)
+#: Names that secrets are commonly assigned to, with the sign after them.
+_SIGN = r"(?:secret|token|passw(?:or)?d|api_?key|access_?key|private_?key|credential)s?[\"']?\s*[:=]{1,2}>?"
+_NAMES = re.compile(_SIGN + r"\s*[\"']?\Z", re.IGNORECASE)
+#: What is assigned to them: all between quotes, or else up to white space, a quote or the next field of a query string.
+_ASSIGNED = re.compile(_SIGN + r"""[ \t]*(?:"((?:\\.|[^"\\\n])++)"|'((?:\\.|[^'\\\n])++)'|["']?((?:(?!&[\w.-]+=)[^\s"'])++))""", re.IGNORECASE)
+#: A part of each name, to pass over texts without any.
+_PARTS = ("secret", "token", "passw", "key", "credential")
+#: Values that are as likely words or amounts as secrets.
+_PLAIN = re.compile(r"[\W\d_]{1,15}|[^\d_]*")
 #: Characters before a candidate that are looked at, and buckets for the words there.
 CONTEXT, BUCKETS = 40, 12
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Where each candidate begins and ends."""
-    return [m.span() for m in _CANDIDATE.finditer(text)] if _DIGIT.search(text) else []
+    """Where each candidate begins and ends: long mixed strings, and whatever is assigned to a telling name."""
+    assigned = []
+    lower = text.lower()
+    if any(x in lower for x in _PARTS):
+        for m in _ASSIGNED.finditer(text):
+            a, b = m.span(m.lastindex)
+            if m.lastindex == 3:  # marks after a bare value belong to the sentence or list around it
+                b = a + len(m[3].rstrip(",;.)]}>"))
+            if a < b:
+                assigned.append((a, b))
+    found, at = [], 0
+    for a, b in (m.span() for m in _CANDIDATE.finditer(text)) if _DIGIT.search(text) else ():
+        while at < len(assigned) and assigned[at][1] <= a:
+            at += 1
+        if b - a >= LEAST and (at == len(assigned) or assigned[at][0] >= b):
+            found.append((a, b))
+    return sorted(found + assigned)
 
 
 def common_groups(texts: list[str], most: int = 3000) -> frozenset[str]:
@@ -73,13 +97,13 @@ def features(text: str, start: int, end: int, common: frozenset[str]) -> list[fl
     kinds = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "." for c in own]
     follows = [kinds[i] + kinds[i + 1] for i in range(len(own) - 1)]
     groups = [own[i : i + 3].lower() for i in range(len(own) - 2)]
-    share = np.bincount(np.frombuffer(own.encode("ascii"), np.uint8)) / len(own)
+    share = np.array([own.count(c) for c in set(own)]) / len(own)
     near = [0.0] * BUCKETS
     for word in _WORD.findall(before.lower())[-2:]:
         near[zlib.crc32(word.encode()) % BUCKETS] = 1.0
     return [
-        len(own), sum(x[0] != x[1] for x in follows) / len(follows), *(follows.count(x) / len(follows) for x in ("aa", "AA", "00", "a0", "0a", "..")),
-        sum(x in common for x in groups) / len(groups), own.count("/") + own.count("."), -float(share[share > 0] @ np.log2(share[share > 0])),
+        len(own), sum(x[0] != x[1] for x in follows) / max(1, len(follows)), *(follows.count(x) / max(1, len(follows)) for x in ("aa", "AA", "00", "a0", "0a", "..")),
+        sum(x in common for x in groups) / max(1, len(groups)), own.count("/") + own.count("."), -float(share @ np.log2(share)),
         before.rstrip(" \"'")[-1:] in (":", "="), text[end : end + 1] in ("'", '"'), *near,
     ]
 
@@ -131,7 +155,10 @@ def train(rows: np.ndarray, secret: np.ndarray, trees: int = 40, depth: int = 8,
 def _labelled(text: str) -> Iterator[tuple[int, int, int]]:
     for a, b in candidates(text):
         if _NAMES.search(text[max(0, a - CONTEXT) : a]):
-            yield a, b, 1
+            if not _PLAIN.fullmatch(text, a, b):
+                yield a, b, 1
+            elif re.match(r"[a-z]+ [a-z]", text[a : b + 2]):  # a sentence goes on
+                yield a, b, 0
         elif not re.search("[A-Za-z]", text[a:b]) or re.fullmatch(r"[A-Za-z./_-]+[0-9]{1,4}", text[a:b]):
             yield a, b, 0
 
@@ -139,8 +166,9 @@ def _labelled(text: str) -> Iterator[tuple[int, int, int]]:
 def labelled_findings(texts: list[str]) -> pd.DataFrame:
     """``text, start, end, secret`` for candidates that can be labelled by rule, for want of reviewed findings.
 
-    A candidate assigned to a name such as ``api_key`` is a secret; one of digits and marks alone, or made of letters
-    with a number at its end, isn't. Others are left out.
+    A candidate assigned to a name such as ``api_key`` is a secret, unless it could be a plain word or amount; the first
+    word of a sentence isn't. Elsewhere one of digits and marks alone, or made of letters with a number at its end,
+    isn't. Others are left out.
     """
     return pd.DataFrame([(text, *found) for text in texts for found in _labelled(text)], columns=["text", "start", "end", "secret"])
 
