@@ -50,6 +50,22 @@ def test_repeated_loose_number_takes_the_certain_label():
     assert found and set(found.values()) == {("phone", False)} and not any("31415926" in x for x in found)
 
 
+def test_loose_numbers_are_found_without_a_certain_one():
+    pick = random.Random(2)
+    phone = lambda: f"({pick.randrange(100, 999)}) 555-{pick.randrange(1000, 9999)}"
+    field = train([f"call +1 {phone()} or +1 {phone()}, order {pick.randrange(10**7, 10**8)} {prose(i, 4)}" for i in range(300)])
+    text = "call (434) 555-2368 today. Not 31415926. Again: (434) 555-2368."
+    assert [(text[a:b][-8:], KINDS[k], certain) for a, k, b, certain in find(text, field)] == [("555-2368", "phone", False)] * 2
+
+
+def test_a_number_that_fails_the_checksum_is_no_card():
+    pick = random.Random(3)
+    numbers = [str(pick.randrange(10**15, 10**16)) for _ in range(4000)]
+    cards, others = [x for x in numbers if luhn(x)], [x for x in numbers if not luhn(x)]
+    field = train([f"paid {x}" for x in cards[:200]] + [f"order {x}" for x in others[:150]])
+    assert not any(find(f"order {x} or {x}", field) for x in others[150:250])
+
+
 def test_odd_rows(spark):
     texts = [None, "", "@", "no data", prose(0, 15000) + " a@b.cd", "a@b.cd", "a@b.cd"]
     for field in (train([]), train(["", "a@b.cd 1.2.3.4"])):

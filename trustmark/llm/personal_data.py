@@ -104,8 +104,9 @@ def links(text: str, nodes: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.
 
 def form(text: str) -> list[float]:
     """What a mention looks like, whichever pattern it matches."""
-    digits = len(_DIGIT.findall(text))
-    return [1, "@" in text, text.count(".") == 3, "(" in text, "-" in text, " " in text, digits / 10, *(digits == n for n in (7, 8, 9, 10, 11, 12, 16))]
+    own = _digits(text)
+    digits = len(own)
+    return [1, 14 <= digits <= 19 and passes_luhn(own), "@" in text, text.count(".") == 3, "(" in text, "-" in text, " " in text, digits / 10, *(digits == n for n in (7, 8, 9, 10, 11, 12, 16))]
 
 
 @dataclass
@@ -169,8 +170,8 @@ def find(text: str, field: SkipChainField, least: float = 0.5) -> list[tuple[int
     """All spans by start and kind: start, kind, end, and whether a pattern found it."""
     known = pattern_spans(text)
     out = [(*span, True) for span in known]
-    nodes = mentions(text, known) if known else []
-    if any(not label for *_, label in nodes):  # without a certain mention there is nothing to agree with
+    nodes = mentions(text, known)
+    if any(not label for *_, label in nodes):
         for (a, b, label), p in zip(nodes, field.labels(text, nodes)):
             if not label and p[1:].max() >= least:
                 out.append((a, int(p[1:].argmax()), b, False))
