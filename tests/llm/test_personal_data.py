@@ -1,6 +1,7 @@
 import random
 import re
 
+import pytest
 from helpers import documents, prose
 
 from trustmark.llm.personal_data import KINDS, find, pattern_spans, personal_data, train
@@ -37,12 +38,13 @@ def test_patterns_on_random_text():
         assert pattern_spans(text) == expected(text), text[:80]
 
 
-def test_repeated_loose_number_takes_the_certain_label():
+@pytest.mark.parametrize("loose", [0, 1, 3])
+def test_repeated_loose_number_takes_the_certain_label(loose):
     pick = random.Random(1)
     texts = []
     for i in range(300):
         phone = f"({pick.randrange(100, 999)}) 555-{pick.randrange(1000, 9999)}"
-        texts.append(f"call +1 {phone} or +1 {phone}, order {pick.randrange(10**7, 10**8)} {prose(i, 4)}")
+        texts.append(f"call +1 {phone} or +1 {phone}, order {pick.randrange(10**7, 10**8)} {prose(i, 4)}" + f" again {phone}" * loose)
     field = train(texts)
     text = "call +1 (434) 555-2368 today. Not 31415926. Again: (434) 555-2368 or 434 555 2368."
     found = {text[a:b]: (KINDS[k], certain) for a, k, b, certain in find(text, field)}

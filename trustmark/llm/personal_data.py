@@ -142,18 +142,32 @@ class SkipChainField:
         return total / total.sum(1, keepdims=True)
 
 
+def _labelled(label: np.ndarray, skips: np.ndarray) -> np.ndarray:
+    """Which mentions have a known label: all but those that no pattern matches though one matches a similar mention."""
+    matched = label > 0
+    for a, b in (*skips, *skips[::-1]):
+        matched[a] = matched[b] = matched[a] or matched[b]
+    return (label > 0) | ~matched
+
+
 def train(texts: list[str], steps: int = 300, rate: float = 0.5) -> SkipChainField:
-    """Fit to what the patterns find in ``texts``, by pseudo-likelihood: each label given those it is linked to."""
+    """Fit to what the patterns find in ``texts``, by pseudo-likelihood: each label given those it is linked to.
+
+    A loose repeat of a match has no known label, so it teaches nothing.
+    """
     forms, around, gold = [], [], []
     for text in texts:
         nodes = mentions(text, pattern_spans(text))
         label, seen = np.array([n[2] for n in nodes], int), np.zeros((len(nodes), 2, LABELS))
-        for k, pairs in enumerate(links(text, nodes)):
-            np.add.at(seen[:, k], pairs[:, 0], np.eye(LABELS)[label[pairs[:, 1]]])
-            np.add.at(seen[:, k], pairs[:, 1], np.eye(LABELS)[label[pairs[:, 0]]])
-        forms += [form(text[a:b]) for a, b, _ in nodes]
-        around.append(seen.reshape(len(nodes), 2 * LABELS))
-        gold.append(label)
+        linked = links(text, nodes)
+        known = _labelled(label, linked[1])
+        shown = np.eye(LABELS)[label] * known[:, None]
+        for k, pairs in enumerate(linked):
+            np.add.at(seen[:, k], pairs[:, 0], shown[pairs[:, 1]])
+            np.add.at(seen[:, k], pairs[:, 1], shown[pairs[:, 0]])
+        forms += [form(text[a:b]) for (a, b, _), sure in zip(nodes, known) if sure]
+        around.append(seen.reshape(len(nodes), 2 * LABELS)[known])
+        gold.append(label[known])
     size = len(form(""))
     weights = np.zeros((size + 2 * LABELS, LABELS))
     if forms:
