@@ -1,9 +1,9 @@
 """Finding documents with much the same word sequences, by a forest of MinHash prefix trees.
 
 A document is the set of its runs of five words. Equal sets are settled first and stand for one another. In each tree
-the others are ordered by a signature of minima; two documents meet where they share a prefix of it. Long prefixes are
-shared by near copies alone, and the prefix is shortened until the trees together find the wanted share of pairs at the
-threshold. Documents that meet are compared exactly, set by set, in blocks of bounded size. A pair counts in the first
+the others have a signature of minima; two documents meet where they share a prefix of it. Long prefixes are shared by
+near copies alone, so the prefix has the greatest length, the same for all documents, with which the trees together are
+expected to find the wanted share of pairs at the threshold. Documents that meet are compared exactly, set by set, in blocks of bounded size. A pair counts in the first
 tree where it meets, so links are counted without listing pairs.
 """
 
