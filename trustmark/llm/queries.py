@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustmark.llm import decontamination, exact_dedup, labels, line_dedup, packing, personal_data, quality, secrets, sharding, similarity_join, token_files, toxicity
+from trustmark.llm import decontamination, exact_dedup, labels, line_dedup, packing, personal_data, phrases, quality, secrets, sharding, similarity_join, token_files, toxicity
 from trustmark.llm.encode import tokenizer_file
 from trustmark.session import checkpoint_root
 from trustmark.sources.tables import read_table
@@ -104,3 +104,8 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's place in 24 equal shards, and its shard once there is one more."""
     placed = sharding.assign_shards(read_table(spark, base_dir, "documents"), [1] * 24, [1])
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def strongest_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return phrases.top_phrases(read_table(spark, base_dir, "documents"))
