@@ -49,10 +49,10 @@ def test_same_as_counting_everything(spark):
 
 
 def test_words_are_opened_until_the_last_score_is_settled(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "FIRST", 1)
+    monkeypatch.setattr(phrases, "FIRST", 0.02)
     rows, opened = [*corpus(2, 500)], []
-    pairs = phrases._pairs
-    monkeypatch.setattr(phrases, "_pairs", lambda *x: opened.append(1) or pairs(*x))
+    choose = phrases._Opened
+    monkeypatch.setattr(phrases, "_Opened", lambda *x: opened.append(1) or choose(*x))
     for top in (3, 20):
         assert found(spark, rows, top=top, least=5) == brute_force(rows, top, 5)
     assert len(opened) > 2

@@ -6,8 +6,8 @@ grows from that word, and its last word gives a bound in the same way. Rare word
 wanted number of phrases has been found, only words whose bound reaches the last of them, ties included, are still
 opened; the phrases of more frequent words are never counted.
 
-Each opening reads the texts twice: for pairs, then for longer runs that begin or end with a frequent pair. Only phrases
-are shuffled, counted before that in every batch.
+Each opening reads the texts three times. First pairs, then longer runs without an infrequent pair are counted by their
+hashes, which are small to shuffle. Last, the phrases with a frequent hash are counted as text, so the result is exact.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from trustmark.session import checkpoint_root
 
 #: The most words of a phrase.
 LONGEST = 5
-#: Words opened at first for each wanted phrase.
-FIRST = 4
+#: The share of a language's word occurrences that is opened at first, from the rarest frequent word on.
+FIRST = 0.25
 #: Tasks that rank a language's phrases before one does.
 PARTS = 64
 #: Bytes of text whose phrases are counted before they are shuffled.
@@ -150,6 +150,20 @@ def count_phrases(docs: DataFrame, chosen: Callable[[Tokens], Iterator[tuple[int
     return counted.groupBy("lang", "phrase").agg(*totals).where((F.col("n") >= least) | F.col("phrase").isNull())
 
 
+def frequent_keys(docs: DataFrame, chosen: Callable[[Tokens], Iterator[tuple[int, np.ndarray]]], least: int) -> KeyFilter:
+    """Passes the hashes of all chosen phrases with ``least`` occurrences, and of few others."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, size=BATCH_BYTES):
+            tokens = Tokens(batch.column("text"), batch.column("lang_key").to_numpy().view(np.uint64))
+            for size, found in chosen(tokens):
+                keys, n = np.unique(tokens.keys(size)[found & (tokens.rest >= size)], return_counts=True)
+                yield pa.record_batch([keys.view(np.int64), n], ["key", "n"])
+
+    counted = docs.select("text", F.xxhash64("lang").alias("lang_key")).mapInArrow(run, "key long, n long")
+    return KeyFilter(counted.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "key")
+
+
 def _weakest_cuts(phrases: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFrame:
     """``lang, phrase, size, a, before, after, n`` and, at the cut with the lowest score, ``score, l, r``.
 
@@ -175,11 +189,12 @@ def _ranked(scored: DataFrame, top: int) -> DataFrame:
     return few.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= top)
 
 
-def _first_limits(words: DataFrame, wanted: int) -> DataFrame:
-    """``lang, most``: the count up to which a language's words are opened first, so that ``wanted`` of them are."""
-    sizes = words.groupBy("lang", "n").agg(F.count("*").alias("words"))
-    reached = sizes.withColumn("sum", F.sum("words").over(Window.partitionBy("lang").orderBy("n")))
-    return reached.groupBy("lang").agg(F.coalesce(F.min(F.when(F.col("sum") >= wanted, F.col("n"))), F.max("n")).alias("most"))
+def _first_limits(words: DataFrame, totals: DataFrame) -> DataFrame:
+    """``lang, most``: the count up to which a language's words are opened first."""
+    sizes = words.groupBy("lang", "n").agg(F.sum("n").alias("occurrences"))
+    reached = sizes.withColumn("sum", F.sum("occurrences").over(Window.partitionBy("lang").orderBy("n")))
+    enough = F.col("sum") >= FIRST * F.col("total")
+    return reached.join(totals.toDF("lang", "total"), "lang").groupBy("lang").agg(F.coalesce(F.min(F.when(enough, F.col("n"))), F.max("n")).alias("most"))
 
 
 def top_phrases(docs: DataFrame, top: int = 2000, least: int = 100, lang: str = "lang", text: str = "text") -> DataFrame:
@@ -198,16 +213,16 @@ def top_phrases(docs: DataFrame, top: int = 2000, least: int = 100, lang: str =
     counted = count_phrases(rows, lambda tokens: iter([(1, np.ones(len(tokens.key), bool))]), least).checkpoint()
     totals = counted.where(F.col("phrase").isNull()).select("lang", "n")
     words = counted.where(F.col("phrase").isNotNull())
-    frequent = KeyFilter(words, "key")
-    rounds, opened = [words], [lambda keys: np.zeros(len(keys), bool)]
-    limits = _first_limits(words, FIRST * top).checkpoint()
+    frequent, pairs = KeyFilter(words, "key"), []
+    rounds, old = [words], lambda keys: np.zeros(len(keys), bool)
+    limits = _first_limits(words, totals).checkpoint()
     while True:
-        # Phrases that begin or end with a word opened before have been counted.
-        old, new = opened[-1], KeyFilter(words.join(limits, "lang").where(F.col("n") <= F.col("most")), "key")
-        opened.append(new)
-        pairs = count_phrases(rows, _pairs(frequent, old, new), least).checkpoint()
-        longer = count_phrases(rows, _longer(frequent, KeyFilter(reduce(DataFrame.union, [*rounds[1:], pairs]).where("size = 2"), "key"), old, new), least).checkpoint()
-        rounds += [pairs, longer]
+        new = KeyFilter(words.join(limits, "lang").where(F.col("n") <= F.col("most")), "key")
+        opened = _Opened(frequent, old, new, pairs)
+        pairs.append(frequent_keys(rows, opened.pairs, least))
+        longer = frequent_keys(rows, opened.longer, least)
+        rounds.append(count_phrases(rows, opened.among(pairs[-1], longer), least).checkpoint())
+        old = new
         every = reduce(DataFrame.union, rounds)
         scored = _weakest_cuts(every.where("size > 1"), every.select("lang", "phrase", "n"), totals).join(limits, "lang")
         settled = scored.where((F.col("first_n") <= F.col("most")) & (F.col("last_n") <= F.col("most")))
@@ -221,27 +236,38 @@ def top_phrases(docs: DataFrame, top: int = 2000, least: int = 100, lang: str =
         limits = more.select("lang", F.col("next").alias("most"))
 
 
-def _pairs(frequent: KeyFilter, old: Callable, new: Callable) -> Callable[[Tokens], Iterator[tuple[int, np.ndarray]]]:
-    """Chooses pairs of frequent words with a newly opened one."""
+class _Opened:
+    """Chooses phrases of frequent words whose first or last word has just been opened."""
+
+    def __init__(self, frequent: KeyFilter, old: Callable, new: Callable, known: list[KeyFilter]):
+        """``old`` tells which words were opened before: their phrases have been counted. ``known`` passes frequent pairs with an opened word."""
+        self._frequent, self._old, self._new, self._known = frequent, old, new, known
 
-    def chosen(tokens: Tokens) -> Iterator[tuple[int, np.ndarray]]:
-        known, before, now = frequent(tokens.key), old(tokens.key), new(tokens.key)
-        yield 2, _ends(now, 2) & ~_ends(before, 2) & known & _later(known, 1)
+    def _sizes(self, tokens: Tokens, sizes: range) -> Iterator[tuple[int, np.ndarray]]:
+        frequent, old, new = (f(tokens.key) for f in (self._frequent, self._old, self._new))
+        run = frequent & _later(frequent, 1)
+        if sizes[0] > 2:  # a pair is frequent, or hasn't been counted
+            pairs = tokens.keys(2)
+            run &= reduce(np.logical_or, [f(pairs) for f in self._known], ~_ends(new, 2))
+        for size in sizes:
+            whole = reduce(np.logical_and, [_later(run, j) for j in range(size - 1)])
+            yield size, whole & _ends(new, size) & ~_ends(old, size)
 
-    return chosen
+    def pairs(self, tokens: Tokens) -> Iterator[tuple[int, np.ndarray]]:
+        return self._sizes(tokens, range(2, 3))
 
+    def longer(self, tokens: Tokens) -> Iterator[tuple[int, np.ndarray]]:
+        return self._sizes(tokens, range(3, LONGEST + 1))
 
-def _longer(frequent: KeyFilter, pair: KeyFilter, old: Callable, new: Callable) -> Callable[[Tokens], Iterator[tuple[int, np.ndarray]]]:
-    """Chooses longer runs of frequent words that grow from a frequent pair with a newly opened word at the phrase's end."""
+    def among(self, pairs: KeyFilter, longer: KeyFilter) -> Callable[[Tokens], Iterator[tuple[int, np.ndarray]]]:
+        """Chooses the same phrases of all sizes, if a filter passes them."""
 
-    def chosen(tokens: Tokens) -> Iterator[tuple[int, np.ndarray]]:
-        known, before, now, grows = frequent(tokens.key), old(tokens.key), new(tokens.key), pair(tokens.keys(2))
-        run = known & _later(known, 1)
-        for size in range(3, LONGEST + 1):
-            run &= _later(known, size - 1)
-            yield size, run & ~_ends(before, size) & (now & grows | _later(now, size - 1) & _later(grows, size - 2))
+        def chosen(tokens: Tokens) -> Iterator[tuple[int, np.ndarray]]:
+            for passes, found in ((pairs, self.pairs(tokens)), (longer, self.longer(tokens))):
+                for size, mask in found:
+                    yield size, mask & passes(tokens.keys(size))
 
-    return chosen
+        return chosen
 
 
 def _later(values: np.ndarray, by: int) -> np.ndarray:
