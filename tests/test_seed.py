@@ -1,5 +1,6 @@
 """The seed agrees with a plain-Python version of its dictionary rules on the odd tables."""
 
+import datetime as dt
 import json
 
 import pyarrow.parquet as pq
@@ -35,9 +36,7 @@ def first_truthy(d, keys):
 
 def name_of(d, keys):
     v = first_truthy(d, keys)
-    if not isinstance(v, str):
-        return None
-    v = v.strip(WS).lower()
+    v = (as_text(v) or "").strip(WS).lower()
     return v or None
 
 
@@ -100,7 +99,7 @@ def test_seed_truthiness_edge_cases(spark):
     ]
     df = spark.createDataFrame(rows, "ingested_at timestamp, payload string")
     got = {r.dataset_name: (r.endorsed, r.owner, r.steward, r.lineage_present) for r in seed.seed_assets(df).collect()}
-    assert got == {"a": (True, None, None, False), "b": (False, None, None, True), "c": (False, "5", "", False)}
+    assert got == {"a": (True, None, None, False), "b": (False, None, None, True), "c": (False, "5", "", False), "7": (False, None, None, False)}
 
 
 def test_seed_view_differences_match_both_sides(spark, data_dir):
@@ -124,3 +123,12 @@ def test_seed_view_differences_match_both_sides(spark, data_dir):
             want[n] = (sm, view[0], sa, view[1], se, ve, so, vo, sl, vl)
     got = {r.dataset_name: tuple(r)[1:] for r in quality.seed_view_differences(spark, folder).collect()}
     assert got == want
+
+
+def test_names_that_are_no_strings_count_as_their_text(spark):
+    at = dt.datetime(2026, 12, 1)
+    payloads = ['{"dataset_name": 42}', '{"dataset_name": true, "dataset": "x"}', '{"dataset_name": 0, "dataset": " X "}', '{"dataset_name": false}']
+    raw = spark.createDataFrame([(at, p) for p in payloads], "ingested_at timestamp, payload string")
+    assets = spark.createDataFrame([(at, '{"dataset_name": 42, "name": "x", "endorsed": 1}')], "ingested_at timestamp, payload string")
+    rows = seed.quality_seed(raw, raw, assets).collect()
+    assert [(r.dataset_name, r.monitor_count, r.alert_count, r.endorsed) for r in rows] == [("42", 1, 1, True), ("true", 1, 1, False), ("x", 1, 1, False)]

@@ -28,6 +28,16 @@ def first_field(names: Sequence[str], prefix: str = "f_") -> Column:
     return F.coalesce(*[F.col(f"{prefix}{n}") for n in names])
 
 
+def as_written(payload: Column, name: str, text: Column) -> Column:
+    """``text`` of a top-level field as the payload spells it: parsing turns 1.50 into 1.5 and cuts long fractions.
+
+    Only numbers are respelled, and of these whole ones but -0 stay as they are, so few payloads are searched.
+    """
+    spelled = F.regexp_extract_all(payload, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
+    same = F.filter(spelled, lambda x: x.try_cast("double") == text.try_cast("double"))
+    return F.when(text.rlike(r"^-?[0-9]+[.E]|^-?0$"), F.coalesce(F.try_element_at(same, F.lit(-1)), text)).otherwise(text)
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is a JSON object (duplicate keys allowed)."""
     return F.json_object_keys(text).isNotNull()
@@ -70,11 +80,6 @@ def truthy(v: Column) -> Column:
     )
 
 
-def variant_string(v: Column) -> Column:
-    """The value when the variant holds a JSON string, else null."""
-    return F.when(F.to_json(v).startswith('"'), F.try_variant_get(v, "$", "string"))
-
-
 def variant_text(v: Column) -> Column:
     """A value as text: strings unquoted, other values as JSON, null for JSON null."""
     text = F.to_json(v)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trustmark.functions import first_field, is_json_object, is_valid_json, utc_date, with_fields
+from trustmark.functions.json import as_written
 from trustmark.operators.staging import ASSET_NAME_FIELDS, EVIDENCE_NAME_FIELDS
 
 FEEDS = ("monitors", "alerts", "assets")
@@ -69,7 +70,7 @@ def repeat_report(monitor_raw: DataFrame, alert_raw: DataFrame) -> DataFrame:
         return df.select(
             F.lit(feed).alias("feed"),
             F.lower(F.trim(first_field(EVIDENCE_NAME_FIELDS))).alias("dataset_name"),
-            F.col(f"f_{id_field}").alias("record_id"),
+            as_written(F.col("payload"), id_field, F.col(f"f_{id_field}")).alias("record_id"),
             "ingested_at",
             F.sha2(F.col("payload"), 256).alias("digest"),
         ).where(F.col("dataset_name").isNotNull() & F.col("record_id").isNotNull())
@@ -140,6 +141,7 @@ RECORD_IDS = {"monitors": "monitor_id", "alerts": "id", "assets": "id"}
 def with_record_id(raw: DataFrame, field: str, wanted: bool = True) -> DataFrame:
     """Raw rows with the text of their id field as ``record_id``, or with ``wanted`` false those without an id."""
     named = raw.select("ingested_at", "payload", F.json_tuple("payload", field).alias("record_id"))
+    named = named.withColumn("record_id", as_written(F.col("payload"), field, F.col("record_id")))
     usable = F.col("record_id").isNotNull() & is_valid_json(F.col("payload"))
     return named.where(usable if wanted else ~usable)
 

@@ -1,4 +1,4 @@
--- Seed counts: first truthy of dataset_name, dataset (must be a string), all white space stripped, lower-cased.
+-- Seed counts: first truthy of dataset_name, dataset (as text), all white space stripped, lower-cased.
 WITH r AS (
   SELECT 'm' AS k, payload::JSON AS j FROM monitor_feed WHERE json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
   UNION ALL
@@ -17,8 +17,7 @@ WITH r AS (
          WHEN json_type(j->'dataset') = 'OBJECT' AND (j->>'dataset') <> '{}' THEN j->'dataset' END AS v
   FROM r
 ), n AS (
-  SELECT k, CASE WHEN json_type(v) = 'VARCHAR'
-    THEN lower(regexp_replace(v->>'$', '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g')) END AS dataset_name
+  SELECT k, lower(regexp_replace(v->>'$', '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g')) AS dataset_name
   FROM t
 )
 SELECT dataset_name, (count(*) FILTER (WHERE k = 'm'))::BIGINT AS monitor_count, (count(*) FILTER (WHERE k = 'a'))::BIGINT AS alert_count
