@@ -43,3 +43,10 @@ def test_every_id_lies_in_one_place(spark):
             end += length
         assert end <= 2048
     assert pack(documents(spark, ["a"]).limit(0), TOKENIZER).count() == 0
+
+
+def test_little_padding_in_any_partitioning(spark):
+    docs = documents(spark, [prose(i, 200 + i % 300) for i in range(900)])
+    for parts in (1, 200):
+        row = pack(docs.repartition(parts), TOKENIZER).selectExpr("sum(length) AS used", "count(DISTINCT sequence_id) AS sequences").first()
+        assert row.used > 0.99 * 2048 * row.sequences

@@ -37,9 +37,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def encoder(definition: str) -> Encoder:
     """A function of (texts, end id) that returns each text's ids as little-endian unsigned 32-bit integers.
 
-    The end id follows each text; a null text counts as empty. Names of special tokens in a text are ordinary text.
+    The end id follows each text; a null text counts as empty. The name of a special token in a text gives its id.
     """
-    return _WordEncoder(definition) if '"Lowercase"' in definition else _byte_level(definition)
+    encode, whole = _WordEncoder(definition) if '"Lowercase"' in definition else _byte_level(definition), functools.cache(lambda: _library(definition))
+    names = [x["content"] for x in json.loads(definition)["added_tokens"]]
+
+    def ids(texts: Iterable[str | None], end_id: int) -> list[bytes]:
+        texts = [text or "" for text in texts]
+        named = [i for i, text in enumerate(texts) if any(name in text for name in names)]
+        found = encode(["" if i in named else text for i, text in enumerate(texts)] if named else texts, end_id)
+        for i in named:  # rare, so the library takes the whole text
+            found[i] = np.asarray([*whole().encode(texts[i], add_special_tokens=False).ids, end_id], "<u4").tobytes()
+        return found
+
+    return ids
 
 
 def _merging(definition: str, split: str, word_end: str = ""):
@@ -70,12 +81,13 @@ def _byte_level(definition: str) -> Encoder:
     return encode
 
 
-def _library(definition: str):
+def _library(definition: str, names: bool = True):
+    """The library's tokenizer; without ``names``, those of special tokens are ordinary text."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not names
     return tokenizer
 
 
@@ -84,7 +96,7 @@ class _WordEncoder(dict):
 
     def __init__(self, definition: str):
         super().__init__()
-        self._tokenizer = _library(definition)
+        self._tokenizer = _library(definition, names=False)
         self._merging = _merging(definition, r"[\s\S]+", word_end="</w>")
 
     def __missing__(self, word: str) -> bytes:

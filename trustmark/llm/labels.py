@@ -51,13 +51,16 @@ def calibration(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
     return float(fit[0] / scale), float(fit[1])
 
 
-def add_score(docs: DataFrame, score: Callable[[pa.Array], np.ndarray], *kept: str) -> DataFrame:
-    """The ``kept`` columns and ``score``, a number for each text; memory doesn't follow the batch size."""
+def add_score(docs: DataFrame, score: Callable[[pa.Array], np.ndarray], *kept: str, name: str = "score") -> DataFrame:
+    """The ``kept`` columns and ``name``, a number for each text; memory doesn't follow the batch size.
+
+    No rows give no rows. ``name`` must not be among the kept columns.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            yield pa.record_batch([*(batch.column(x) for x in kept), pa.array(score(batch.column("text")), pa.float64())], [*kept, "score"])
+            yield pa.record_batch([*(batch.column(x) for x in kept), pa.array(score(batch.column("text")), pa.float64())], [*kept, name])
 
     rows = docs.select(*dict.fromkeys([*kept, "text"]))
     fields = ", ".join(f"`{x}` {rows.schema[x].dataType.simpleString()}" for x in kept)
-    return rows.mapInArrow(run, f"{fields}, score double")
+    return rows.mapInArrow(run, f"{fields}, `{name}` double")

@@ -21,6 +21,8 @@ from trustmark.llm.words import chunks
 
 #: Pieces that are divided together.
 GROUP = 4096
+#: Bytes of text that a task packs on average at least; each task may leave a window half full.
+TASK_BYTES = 4 << 20
 
 
 def difference(lengths: np.ndarray, windows: int) -> np.ndarray:
@@ -68,7 +70,8 @@ def pack(
     ``definition``: a tokenizer's JSON. Each document's ids end with ``end_id``; a null or empty text is that id alone.
     Columns: ``doc_id, start`` (ids of the document before the piece), ``length, doc_tokens, sequence_id, offset``
     (ids of the sequence before the piece), ``token_ids`` (binary, little-endian unsigned 32-bit). Each task packs
-    the rows it reads, so no token is shuffled; a task that runs again gives the same rows. No rows give no rows.
+    the rows it reads, so no token is shuffled; a task that runs again gives the same rows. Small partitions are read
+    together, so that padding stays low in any partitioning. No rows give no rows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +106,8 @@ def pack(
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return rows.coalesce(max(1, size // TASK_BYTES)).mapInArrow(run, f"doc_id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary")
 
 
 def _batch(rows: list[tuple], kind: pa.DataType) -> Iterator[pa.RecordBatch]:

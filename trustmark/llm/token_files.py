@@ -19,7 +19,7 @@ from trustmark.llm.words import chunks
 
 
 def write_tokens(docs: DataFrame, path: str, definition: str, doc_id: str = "doc_id", text: str = "text", end_id: int = 1) -> None:
-    """Write ``doc_id, token_ids`` to a new folder, in ascending order of ids over files in the order of their names.
+    """Write ``doc_id, token_ids`` to a new folder, in ascending order of ids. Each file holds a range of them.
 
     ``definition``: a tokenizer's JSON. Each document's ids end with ``end_id``; a null or empty text is that id alone.
     Rows that share an id stay next to each other. The texts are shuffled, being smaller than their ids.
@@ -63,8 +63,8 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     rows = read_tokens(spark, path).select(F.col("_metadata.file_name").alias("file"), "doc_id", "token_ids")
     kind = rows.schema["doc_id"].dataType.simpleString()
     sizes = rows.mapInArrow(run, f"file string, doc_id {kind}, n_tokens long, ids_crc32 long").checkpoint()
-    files = sizes.groupBy("file").agg(F.sum("n_tokens").alias("total"))
-    files = files.select("file", (F.sum("total").over(Window.orderBy("file")) - F.col("total")).alias("before"))
+    files = sizes.groupBy("file").agg(F.sum("n_tokens").alias("total"), F.min("doc_id").alias("least"))
+    files = files.select("file", (F.sum("total").over(Window.orderBy("least")) - F.col("total")).alias("before"))
     within = Window.partitionBy("file").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, 0)
     placed = sizes.withColumn("within", F.sum("n_tokens").over(within) - F.col("n_tokens")).join(files, "file")
     return placed.select("doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids_crc32")
