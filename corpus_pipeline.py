@@ -19,8 +19,8 @@ from trustmark.sources.tables import read_table
 
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep documents that the quality classifier passes."""
-    scored = labels.add_score(docs, queries.quality_model(spark, base_dir), *docs.columns)
-    return scored.where(F.col("score") >= queries.QUALITY_BAR).select(*docs.columns)
+    scored = labels.add_score(docs, queries.quality_model(spark, base_dir), *docs.columns, name="__quality")
+    return scored.where(F.col("__quality") >= queries.QUALITY_BAR).select(*docs.columns)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
