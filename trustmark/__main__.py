@@ -11,10 +11,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from trustmark.plans import gate, ingest, maturity, quality
+from trustmark.plans import daily, gate, ingest, maturity, published, quality
 from trustmark.streaming import jobs as streaming
 
-MODULES = (quality, maturity, gate, ingest, streaming)
+MODULES = (quality, maturity, gate, ingest, daily, published, streaming)
 
 # What fails a run after its result is written.
 FINAL_CHECKS = {"release_gate": gate.enforce, "validate_check_definitions": maturity.stop_on_violations}

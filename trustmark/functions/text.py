@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Characters Python's str.strip() removes: Unicode White_Space plus the
 # information separators U+001C..U+001F.
-_EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
+EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
 
 # Words read as booleans (compared after trimming and lower-casing).
 TRUE_WORDS = ["true", "t", "yes", "y", "1"]
@@ -21,7 +21,7 @@ FAIL_WORDS = ["fail", "failed"]
 
 def strip_all(col: Column) -> Column:
     """Remove every kind of white space at both ends (tabs, no-break spaces, line breaks)."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.regexp_replace(col, EDGE_SPACE, "")
 
 
 def name_key(col: Column) -> Column:

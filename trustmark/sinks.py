@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from trustmark.session import checkpoint_root
@@ -83,6 +83,19 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     writer.parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], **counts: Column) -> dict[str, int]:
+    """Write rows in place of those that their partitions have; other partitions stay, so a repeated run adds nothing.
+
+    Returns the value of each of ``counts``, aggregates over the rows, observed in the pass that writes them.
+    """
+    df = df.hint("rebalance", *partition_by)
+    seen = Observation()
+    if counts:
+        df = df.observe(seen, *(c.alias(name) for name, c in counts.items()))
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    return seen.get if counts else {}
+
+
 def append_if_requested(df: DataFrame, path: str, mode: str | None) -> bool:
     """Append only when ``mode`` (trimmed, lower-cased) is ``append``; anything else is a dry run."""
     if (mode or "").strip().lower() != "append":
@@ -130,6 +143,7 @@ __all__ = [
     "overwrite",
     "read",
     "remove",
+    "replace_partitions",
     "table_exists",
     "versions",
 ]
