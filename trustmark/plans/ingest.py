@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trustmark import sinks
@@ -13,6 +13,7 @@ from trustmark.sources.tables import read_table
 
 RAW_TABLES = {"monitors": "monitor_payloads", "alerts": "alert_payloads", "assets": "asset_payloads"}
 SEED_TABLE = "quality_seed_payloads"
+RUN_TABLE = "ingest_runs"
 DEFINITION_TABLES = {"metrics": "metric_definitions", "datasets": "critical_datasets"}
 
 
@@ -51,34 +52,41 @@ def evidence_seed(records: DataFrame) -> DataFrame:
     return seed.merge_seed(counts, assets)
 
 
-def ingest_evidence(spark: SparkSession, base_dir: str, as_of=None, out_root: str | None = None) -> DataFrame:
-    """Append each feed's records and the merged seed as payload rows stamped ``as_of``.
+def _pinned(rows: DataFrame, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
+    """The rows, computed once, and the values of ``counts`` observed in that pass."""
+    checkpoint_root(rows.sparkSession)
+    seen = Observation()
+    return rows.observe(seen, *(c.alias(name) for name, c in counts.items())).checkpoint(), seen.get
+
 
-    Returns the seed rows. An empty feed appends nothing.
+def run_ingest(spark: SparkSession, base_dir: str, as_of=None, out_root: str | None = None) -> tuple[DataFrame, dict[str, int]]:
+    """Append each feed's records and the merged seed as payload rows stamped ``as_of``; an empty feed appends nothing.
+
+    Returns the seed rows, and the number of records of each feed and of seed rows. Each body is parsed once. The
+    numbers are also appended to the table ``ingest_runs``.
     """
-    root = out_root or scratch_dir(spark, "ingest")
-    checkpoint_root(spark)
-    records = responses.evidence_records(_responses(spark, base_dir)).checkpoint(eager=True)
-    stamp = ts_lit(as_of)
+    root, stamp = out_root or scratch_dir(spark, "ingest"), ts_lit(as_of)
+    records, counts = _pinned(responses.evidence_records(_responses(spark, base_dir)), **{name: F.count_if(F.col("feed") == name) for name in RAW_TABLES})
+    seed_rows, seeds = _pinned(evidence_seed(records), seed=F.count("*"))
+    counts |= seeds
     for name, table in RAW_TABLES.items():
-        feed_rows = records.where(F.col("feed") == name).select(stamp.alias("ingested_at"), F.col("record").alias("payload"))
-        if not feed_rows.isEmpty():
-            sinks.append(feed_rows, f"{root}/{table}")
-    seed_rows = evidence_seed(records)
-    payloads = seed_rows.select(stamp.alias("ingested_at"), F.to_json(F.struct("*")).alias("payload"))
-    if not seed_rows.isEmpty():
-        sinks.append(payloads, f"{root}/{SEED_TABLE}")
-    return seed_rows
+        if counts[name]:
+            sinks.append(records.where(F.col("feed") == name).select(stamp.alias("ingested_at"), F.col("record").alias("payload")), f"{root}/{table}")
+    if counts["seed"]:
+        sinks.append(seed_rows.select(stamp.alias("ingested_at"), F.to_json(F.struct("*")).alias("payload")), f"{root}/{SEED_TABLE}")
+    run = spark.range(1).select(stamp.alias("ingested_at"), *(F.lit(n).cast("long").alias(name) for name, n in counts.items()))
+    sinks.append(run, f"{root}/{RUN_TABLE}")
+    return seed_rows, counts
+
+
+def ingest_evidence(spark: SparkSession, base_dir: str, as_of=None, out_root: str | None = None) -> DataFrame:
+    """The seed rows of an ingest run, in the order of their names."""
+    return run_ingest(spark, base_dir, as_of, out_root)[0].orderBy("dataset_name")
 
 
 def ingest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records per feed and distinct seed names of one ingest run (exactly four rows)."""
-    records = responses.evidence_records(_responses(spark, base_dir))
-    seed_n = evidence_seed(records).agg(F.count(F.lit(1)).alias("n")).select(F.lit("seed").alias("item"), "n")
-    per_feed = records.groupBy(F.col("feed").alias("item")).agg(F.count(F.lit(1)).alias("n"))
-    items = spark.createDataFrame([(name,) for name in RAW_TABLES], "item string")
-    counts = items.join(per_feed, "item", "left").select("item", F.coalesce("n", F.lit(0)).alias("n"))
-    return counts.unionByName(seed_n).select("item", F.col("n").cast("long").alias("count"))
+    return spark.createDataFrame(list(run_ingest(spark, base_dir)[1].items()), "item string, count long")
 
 
 def deploy_quality_scorecard(
