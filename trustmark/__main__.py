@@ -11,13 +11,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from trustmark.plans import daily, gate, ingest, maturity, published, quality
+from trustmark.plans import daily, gate, ingest, maturity, published, quality, validation
 from trustmark.streaming import jobs as streaming
 
-MODULES = (quality, maturity, gate, ingest, daily, published, streaming)
+MODULES = (quality, maturity, gate, ingest, daily, published, validation, streaming)
 
 # What fails a run after its result is written.
-FINAL_CHECKS = {"release_gate": gate.enforce, "validate_check_definitions": maturity.stop_on_violations}
+FINAL_CHECKS = {"release_gate": gate.enforce, "validate_check_definitions": maturity.stop_on_violations, "validate_manifest": validation.require_valid}
 
 
 def find_job(name: str):

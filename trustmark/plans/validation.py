@@ -44,6 +44,12 @@ def validate_tables(spark: SparkSession, manifest: Iterable[Mapping]) -> DataFra
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def validate_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probe the tables that ``<base_dir>/manifest.json`` lists: an array of objects with ``name`` and, if wanted, ``checks``."""
+    entries = spark.read.schema("name string, checks array<string>").json(f"{base_dir.rstrip('/')}/manifest.json", multiLine=True)
+    return validate_tables(spark, [row.asDict() for row in entries.collect()])
+
+
 def overall(report: DataFrame) -> tuple[bool, int]:
     """(all entries passed, number of entries checked)."""
     from pyspark.sql import functions as F
