@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trustmark import sinks
 from trustmark.operators import gate
 from trustmark.plans.maturity import request_checks, run_summaries
+from trustmark.schemas import DEPLOYMENT, READINESS
 from trustmark.session import scratch_dir
 from trustmark.sources.tables import read_table
 
@@ -90,7 +91,7 @@ def deployments_missing_readiness(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def collect_readiness(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
-    """Append a placeholder snapshot and a deployment record per request (both by env)."""
+    """Store a placeholder snapshot and a deployment record per request; a repeated run replaces its own rows."""
     records = gate.readiness_records(_requests(spark, base_dir))
     root = out_root or scratch_dir(spark, "readiness")
     readiness_cols = [
@@ -101,8 +102,8 @@ def collect_readiness(spark: SparkSession, base_dir: str, out_root: str | None =
         F.col("collected_at").alias("deployed_at"), "env", "repo", "bundle_name",
         F.col("commit_sha").alias("git_sha"), "git_ref", "workflow_run_id", "run_id", "request_id",
     ]
-    sinks.append(records.select(*readiness_cols), f"{root}/prod_readiness", partition_by=["env"])
-    sinks.append(records.select(*deploy_cols), f"{root}/bundle_deployments", partition_by=["env"])
+    sinks.store_batch(records.select(*readiness_cols), f"{root}/prod_readiness", READINESS, "all")
+    sinks.store_batch(records.select(*deploy_cols), f"{root}/bundle_deployments", DEPLOYMENT, "all")
     return records
 
 

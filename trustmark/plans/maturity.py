@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustmark import sinks
+from trustmark.functions import end_of
 from trustmark.operators import maturity
 from trustmark.operators.history import SPAN_END, SPAN_START
 from trustmark.schemas import CHECK_RESULT, RUN_RESULT
@@ -189,38 +190,35 @@ def evaluate_maturity(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def evaluate_and_store(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
-    """The full evaluation run: validate and store definitions, then append results.
+def evaluate_and_store(spark: SparkSession, base_dir: str, out_root: str | None = None, day: date | None = None) -> DataFrame:
+    """The full evaluation run: validate and store definitions, then store results.
 
-    Details are written before summaries, so a summary row never points at
-    missing per-check rows. Both history tables are partitioned by env.
+    With ``day``, only the requests of that UTC day are evaluated; without it, all. Repeating a run replaces what it
+    stored, so one that stopped half-way is simply run again. Keep runs by day and runs of all requests in different
+    roots: each would store the other's requests once more.
     """
     root = out_root or scratch_dir(spark, "maturity")
     catalog = _catalog(spark, base_dir)
     require_valid_definitions(catalog)
     sinks.overwrite(catalog, f"{root}/{DEFINITION_TABLE}")
-    return store_results(spark, request_checks(spark, base_dir), root)
+    requests = _requests(spark, base_dir)
+    if day:
+        requests = requests.where((F.col("requested_at") >= end_of(day - timedelta(days=1))) & (F.col("requested_at") < end_of(day)))
+    checks = maturity.scored_as_of_requests(catalog, _log(spark, base_dir), requests)
+    return store_results(spark, checks, root, day.isoformat() if day else "all")
 
 
-def store_results(spark: SparkSession, checks: DataFrame, root: str) -> DataFrame:
-    """Append scored checks and the summary of each of their runs; returns the stored summaries."""
-    checkpoint_root(spark)
-    # Both tables derive from the same scored rows; cut the lineage once.
-    checks = checks.checkpoint(eager=True)
-    sinks.append(check_result_rows_from(checks), f"{root}/{CHECK_RESULTS_TABLE}", partition_by=["env"])
-    summaries = run_summaries(checks).select(
-        F.col("requested_at").alias("collected_at"),
-        "env",
-        "run_id",
-        "commit_sha",
-        "total_score",
-        "overall_status",
-        "blocked_reasons",
-        "warned_reasons",
-        "details_json",
-        "request_id",
-    )
-    sinks.append(summaries, f"{root}/{RESULTS_TABLE}", partition_by=["env"])
+def store_results(spark: SparkSession, checks: DataFrame, root: str, batch: str) -> DataFrame:
+    """Store scored checks and the summary of each of their runs; returns all stored summaries.
+
+    The rows replace those of the same batch. Details are written before summaries, which are computed from them, so a
+    summary row never points at missing per-check rows. Both history tables are partitioned by env and batch.
+    """
+    results = f"{root}/{CHECK_RESULTS_TABLE}"
+    sinks.store_batch(check_result_rows_from(checks), results, CHECK_RESULT, batch)
+    stored = sinks.read(spark, results, CHECK_RESULT).where(F.col("batch") == batch)
+    summaries = maturity.summarize(stored, ["request_id", "collected_at", "env", "run_id", "commit_sha"]).drop("unknown_checks")
+    sinks.store_batch(summaries, f"{root}/{RESULTS_TABLE}", RUN_RESULT, batch)
     return sinks.read(spark, f"{root}/{RESULTS_TABLE}", RUN_RESULT)
 
 
@@ -337,7 +335,7 @@ def load_and_score_statuses(spark: SparkSession, base_dir: str, out_root: str |
         F.lit(None).cast("string").alias("commit_sha"),
     )
     checks = maturity.scored_as_of_requests(catalog, sinks.read(spark, f"{root}/{STATUS_TABLE}", log.schema), requests)
-    summaries = store_results(spark, checks, root).select(
+    summaries = store_results(spark, checks, root, "all").select(
         F.col("request_id").alias("load_id"), "total_score", "overall_status", "blocked_reasons", "warned_reasons"
     )
     return loads.select("load_id", "env", "result", "entry_count").join(summaries, "load_id", "left")

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.functions import lit
 from pyspark.sql.types import StructType
 
 from trustmark.session import checkpoint_root
@@ -96,6 +97,15 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], **
     return seen.get if counts else {}
 
 
+def store_batch(rows: DataFrame, path: str, schema: str, batch: str) -> None:
+    """Store the rows of one batch of runs, cast to the table's types, in place of those the batch had before.
+
+    The table is partitioned by ``env`` and ``batch``; ``schema`` (DDL) has both.
+    """
+    typed = align_to_schema(rows.withColumn("batch", lit(batch)), StructType.fromDDL(schema))
+    replace_partitions(typed, path, ["env", "batch"])
+
+
 def append_if_requested(df: DataFrame, path: str, mode: str | None) -> bool:
     """Append only when ``mode`` (trimmed, lower-cased) is ``append``; anything else is a dry run."""
     if (mode or "").strip().lower() != "append":
@@ -144,6 +154,7 @@ __all__ = [
     "read",
     "remove",
     "replace_partitions",
+    "store_batch",
     "table_exists",
     "versions",
 ]
