@@ -1,10 +1,12 @@
+import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 from helpers import documents, prose
 
-from trustmark.llm.personal_data import KINDS, find, pattern_spans, personal_data, train
+from trustmark.llm.personal_data import KINDS, LABELS, SkipChainField, find, form, links, mentions, pattern_spans, personal_data, train, training_texts
 
 # All addresses and numbers here are made up for the tests.
 PATTERNS = {
@@ -74,3 +76,38 @@ def test_odd_rows(spark):
         got = {r.doc_id: [x.kind for x in r.spans] for r in personal_data(documents(spark, texts), field).collect()}
         assert got == {i: ["email"] * (i > 3) for i in range(7)}
     assert personal_data(documents(spark, ["a"]).limit(0), train([])).count() == 0
+
+
+def test_rare_matches_are_learnt_from(spark):
+    texts = [prose(i, 8) for i in range(3000)]
+    texts[1234] += " call +1 (434) 555-2368 "
+    texts[77] += " order 31415926 "
+    chosen = training_texts(documents(spark, texts), 5)
+    assert chosen == [texts[77], texts[1234]]
+    text = "call +1 (212) 555-0199 or 212-555-0199"
+    assert [(text[a:b], KINDS[k]) for a, k, b, _ in find(text, train(chosen))] == [("+1 (212) 555-0199", "phone"), ("212-555-0199", "phone")]
+    assert training_texts(documents(spark, [None, ""]), 5) == []
+
+
+def enumerated(field, text, nodes):
+    """Each mention's label probabilities, from the weight of every labelling."""
+    near, skip = links(text, nodes)
+    own = [np.array(form(text[a:b]), float) @ field.forms for a, b, _ in nodes]
+    total = np.zeros((len(nodes), LABELS))
+    for labels in itertools.product(range(LABELS), repeat=len(nodes)):
+        if all(not n[2] or n[2] == x for n, x in zip(nodes, labels)):
+            score = sum(own[i][x] for i, x in enumerate(labels)) + sum(field.near[labels[a], labels[b]] for a, b in near)
+            total[range(len(nodes)), labels] += np.exp(score + sum(field.agree * (labels[a] == labels[b]) for a, b in skip))
+    return total / total.sum(1, keepdims=True)
+
+
+def test_messages_give_the_marginals_of_all_labellings():
+    random_numbers = np.random.default_rng(4)
+    near = random_numbers.normal(0, 0.7, (LABELS, LABELS))
+    field = SkipChainField(random_numbers.normal(0, 0.5, (len(form("")), LABELS)), near + near.T, 0.8)
+    chain = "call 31415926 or 27182818, a@b.cd, 1.2.3.4 and x@y"
+    nodes = mentions(chain, pattern_spans(chain))
+    assert len(nodes) == 5 and np.allclose(field.labels(chain, nodes, 200), enumerated(field, chain, nodes), atol=1e-2)
+    loop = "call +1 434 555 2368, 31415926, a@b, 434 555 2368"  # with loops, messages give nearly the marginals
+    nodes = mentions(loop, pattern_spans(loop))
+    assert len(links(loop, nodes)[1]) == 1 and np.allclose(field.labels(loop, nodes, 200), enumerated(field, loop, nodes), atol=0.1)

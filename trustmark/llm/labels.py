@@ -32,12 +32,6 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, each: int, mor
     return rows.assign(text=rows["text"].fillna(""), weight=rows["label"].map(lambda k: counts[k] / taken[k])).sort_values("doc_id", ignore_index=True)
 
 
-def sample_texts(docs: DataFrame, most: int) -> list[str]:
-    """The texts of ``most`` documents, chosen by a hash of their id; only ids are sorted."""
-    picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    return [r["text"] or "" for r in docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id", "left_semi").orderBy("doc_id").collect()]
-
-
 def calibration(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
     """The slope and offset of the logistic curve that fits the labels best; a weak prior keeps the slope finite."""
     scale = float(np.std(margins)) or 1.0

@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trustmark.llm.words import chunks
+from trustmark.session import checkpoint_root
 
 KINDS = ("email", "ip", "card", "phone")
 #: Labels of the field: none, then the kinds.
 LABELS = 1 + len(KINDS)
+#: The log potential of similar mentions with the same label, where training texts have none.
+AGREE = 6.0
 
 _DIGIT = re.compile(r"[0-9]")
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -111,11 +114,11 @@ def form(text: str) -> list[float]:
 
 @dataclass
 class SkipChainField:
-    """Log potentials: of a form and a label, of neighbours' labels, and of similar mentions' labels."""
+    """Log potentials: of a form and a label, of neighbours' labels, and of similar mentions that have the same label."""
 
     forms: np.ndarray
     near: np.ndarray
-    skip: np.ndarray
+    agree: float
 
     def labels(self, text: str, nodes: list[tuple[int, int, int]], rounds: int = 20) -> np.ndarray:
         """The probability of each label of each mention, by loopy message passing with pattern matches held."""
@@ -125,7 +128,7 @@ class SkipChainField:
                 own[i] = np.where(np.arange(LABELS) == label, 0, -50)
         near, skip = links(text, nodes)
         pairs = np.concatenate([near, near[:, ::-1], skip, skip[:, ::-1]])
-        weights = np.concatenate([np.broadcast_to(w, (2 * len(e), LABELS, LABELS)) for w, e in ((self.near, near), (self.skip, skip))])
+        weights = np.concatenate([np.broadcast_to(w, (2 * len(e), LABELS, LABELS)) for w, e in ((self.near, near), (self.agree * np.eye(LABELS), skip))])
         back = np.concatenate([np.arange(len(near)) + len(near), np.arange(len(near)), np.arange(len(skip)) + len(skip) + 2 * len(near), np.arange(len(skip)) + 2 * len(near)])
         sent = np.zeros((len(pairs), LABELS))
         for _ in range(rounds):
@@ -153,31 +156,58 @@ def _labelled(label: np.ndarray, skips: np.ndarray) -> np.ndarray:
 def train(texts: list[str], steps: int = 300, rate: float = 0.5) -> SkipChainField:
     """Fit to what the patterns find in ``texts``, by pseudo-likelihood: each label given those it is linked to.
 
-    A loose repeat of a match has no known label, so it teaches nothing.
+    A loose repeat of a match has no known label, so it teaches nothing. One weight makes similar mentions agree,
+    whatever their kind, so a kind that is never repeated in ``texts`` has it too. It is ``AGREE`` unless similar
+    mentions in them show otherwise.
     """
-    forms, around, gold = [], [], []
+    forms, near, similar, gold = [], [], [], []
     for text in texts:
         nodes = mentions(text, pattern_spans(text))
-        label, seen = np.array([n[2] for n in nodes], int), np.zeros((len(nodes), 2, LABELS))
+        if not nodes:
+            continue
+        label, seen = np.array([n[2] for n in nodes], int), np.zeros((2, len(nodes), LABELS))
         linked = links(text, nodes)
         known = _labelled(label, linked[1])
         shown = np.eye(LABELS)[label] * known[:, None]
-        for k, pairs in enumerate(linked):
-            np.add.at(seen[:, k], pairs[:, 0], shown[pairs[:, 1]])
-            np.add.at(seen[:, k], pairs[:, 1], shown[pairs[:, 0]])
+        for own, pairs in zip(seen, linked):
+            np.add.at(own, pairs[:, 0], shown[pairs[:, 1]])
+            np.add.at(own, pairs[:, 1], shown[pairs[:, 0]])
         forms += [form(text[a:b]) for (a, b, _), sure in zip(nodes, known) if sure]
-        around.append(seen.reshape(len(nodes), 2 * LABELS)[known])
+        near.append(seen[0][known])
+        similar.append(seen[1][known])
         gold.append(label[known])
     size = len(form(""))
-    weights = np.zeros((size + 2 * LABELS, LABELS))
+    weights, agree = np.zeros((size + LABELS, LABELS)), AGREE
     if forms:
-        x, y = np.hstack([np.array(forms, float), np.concatenate(around)]), np.eye(LABELS)[np.concatenate(gold)]
+        x, same, y = np.hstack([np.array(forms, float), np.concatenate(near)]), np.concatenate(similar), np.eye(LABELS)[np.concatenate(gold)]
         for _ in range(steps):
-            p = x @ weights
+            p = x @ weights + agree * same
             p = np.exp(p - p.max(1, keepdims=True))
-            weights += rate * (x.T @ (y - p / p.sum(1, keepdims=True)) / len(x) - 1e-3 * weights)
-    pair = [weights[size + k * LABELS : size + (k + 1) * LABELS] for k in (0, 1)]
-    return SkipChainField(weights[:size], (pair[0] + pair[0].T) / 2, (pair[1] + pair[1].T) / 2)
+            missed = y - p / p.sum(1, keepdims=True)
+            weights += rate * (x.T @ missed / len(x) - 1e-3 * weights)
+            agree += rate * ((same * missed).sum() / len(x) - 1e-2 * (agree - AGREE))
+    pair = weights[size:]
+    return SkipChainField(weights[:size], (pair + pair.T) / 2, agree)
+
+
+def training_texts(docs: DataFrame, each: int, doc_id: str = "doc_id", text: str = "text") -> list[str]:
+    """The texts of at most ``each`` documents with a pattern match and as many with loose mentions only.
+
+    All documents are searched, so rare matches are among them; the choice goes by a hash of the id.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            found = [mentions(t, pattern_spans(t)) if t and ("@" in t or _DIGIT.search(t)) else [] for t in batch.column("text").to_pylist()]
+            certain = pa.array([any(label for *_, label in x) if x else None for x in found], pa.bool_())
+            yield pa.record_batch([batch.column("doc_id"), certain], ["doc_id", "certain"]).filter(certain.is_valid())
+
+    checkpoint_root(docs.sparkSession)
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    having = rows.mapInArrow(run, f"doc_id {kind}, certain boolean").checkpoint()
+    picked = [having.where(F.col("certain") == x).orderBy(F.xxhash64("doc_id"), "doc_id").limit(each).select("doc_id") for x in (True, False)]
+    return [r["text"] or "" for r in rows.join(F.broadcast(picked[0].union(picked[1])), "doc_id", "left_semi").orderBy("doc_id").collect()]
 
 
 def find(text: str, field: SkipChainField, least: float = 0.5) -> list[tuple[int, int, int, bool]]:

@@ -80,7 +80,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's personal data: counts and a digest of the pattern matches, and all spans as text."""
     docs = read_table(spark, base_dir, "documents")
-    field = personal_data.train(labels.sample_texts(docs, TRAINING_ROWS))
+    field = personal_data.train(personal_data.training_texts(docs, TRAINING_ROWS // 2))
     found = personal_data.personal_data(docs, field)
     shown = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     certain = F.filter("spans", lambda x: x["certain"])
