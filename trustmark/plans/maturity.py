@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trustmark import sinks
 from trustmark.functions import end_of
-from trustmark.operators import maturity
+from trustmark.operators import maturity, readiness
 from trustmark.operators.history import SPAN_END, SPAN_START
 from trustmark.schemas import CHECK_RESULT, RUN_RESULT
 from trustmark.session import checkpoint_root, scratch_dir
@@ -66,6 +66,11 @@ def environments_not_ready(spark: SparkSession, base_dir: str) -> DataFrame:
     return maturity.not_ready(scored_checks(spark, base_dir))
 
 
+def not_ready_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When and for how long each environment was Not Ready, and which Security checks failed meanwhile."""
+    return readiness.not_ready_periods(_catalog(spark, base_dir), _log(spark, base_dir))
+
+
 def check_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every report that applies to each environment (its own and global ones), newest first.
 

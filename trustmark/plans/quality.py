@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustmark import sinks
-from trustmark.operators import catalog, evidence, formulas, history, quality, seed, staging
+from trustmark.operators import catalog, evidence, fixes, formulas, history, names, quality, seed, staging
 from trustmark.session import scratch_dir
 from trustmark.sources.tables import read_table
 
@@ -134,6 +134,21 @@ def unlisted_evidence_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return evidence.unlisted_names(evidence.tagged_names(ev.monitors, ev.alerts, ev.assets), ev.inventory)
 
 
+def match_unlisted_names(spark: SparkSession, base_dir: str, max_distance: int = 2) -> DataFrame:
+    """Inventory names that unlisted evidence names probably mean, with the evidence rows that hang on each."""
+    unlisted = unlisted_evidence_names(spark, base_dir).groupBy(F.col("dataset_name").alias("evidence_name")).agg(
+        F.sum("evidence_rows").alias("evidence_rows")
+    )
+    listed = stage_critical_datasets(spark, base_dir).where(F.col("dataset_name").isNotNull()).select("dataset_name").distinct()
+    nearest = names.nearest_names(unlisted.select("evidence_name"), listed, max_distance)
+    return nearest.join(unlisted, "evidence_name").select("evidence_name", "dataset_name", "distance", "evidence_rows")
+
+
+def plan_score_fixes(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """The fewest metric fixes that lift each domain to Green, in the order in which they gain most."""
+    return fixes.score_fixes(fixes.distinct_metric_scores(dataset_360(spark, base_dir, as_of)))
+
+
 def top_alerting_datasets(spark: SparkSession, base_dir: str, as_of=None, n: int = 20) -> DataFrame:
     return quality.top_alerting(stage_alerts(spark, base_dir), as_of, n)
 
