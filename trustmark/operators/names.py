@@ -50,12 +50,16 @@ def _parts(text: Column, distance: int, lengths: range, shifts: range) -> Column
 
 
 def _keyed(names: DataFrame, name: str, distance: int, near: range) -> DataFrame:
-    """Each name, its text without white space at the ends, and one row for each key on which it can meet others."""
-    named = names.select(name, strip_all(F.col(name)).alias(f"_{name}")).where(F.length(f"_{name}") > 0)
-    text, size = F.col(f"_{name}"), F.length(f"_{name}")
-    short = named.where(size <= LONG).withColumn("_key", F.explode(_shortened(text, distance)))
-    long = named.where(size > LONG - distance).withColumn("_key", F.explode(_parts(text, distance, near, near)))
-    return short.unionByName(long)
+    """One row for each name and key on which it can meet others. Names of white space alone have none.
+
+    A short name has hundreds of keys, so even a small table of names is spread over all tasks first.
+    """
+    text, size = F.col("_text"), F.length("_text")
+    short, long = _shortened(text, distance), _parts(text, distance, near, near)
+    keys = F.when(size <= LONG - distance, short).when(size > LONG, long).otherwise(F.concat(short, long))
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stripped = names.repartition(tasks, name).select(name, strip_all(F.col(name)).alias("_text"))
+    return stripped.where(size > 0).select(name, F.explode(keys).alias("_key"))
 
 
 def nearest_names(names: DataFrame, listed: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -65,10 +69,11 @@ def nearest_names(names: DataFrame, listed: DataFrame, max_distance: int = 2) ->
     the ends doesn't count, and names without other characters match nothing. Equally near names are all returned.
     """
     near = range(-max_distance, max_distance + 1)
-    pairs = _keyed(names, "evidence_name", max_distance, near).join(
+    # Size estimates leave out that a name has hundreds of keys, so they must not decide on a broadcast.
+    pairs = _keyed(names, "evidence_name", max_distance, near).hint("merge").join(
         _keyed(listed, "dataset_name", max_distance, range(1)), "_key"
     )
-    distance = F.levenshtein(F.col("_evidence_name"), F.col("_dataset_name"), max_distance)
+    distance = F.levenshtein(strip_all(F.col("evidence_name")), strip_all(F.col("dataset_name")), max_distance)
     close = pairs.select("evidence_name", "dataset_name", distance.alias("distance")).where(F.col("distance") >= 0).distinct()
     least = F.min("distance").over(Window.partitionBy("evidence_name"))
     return close.withColumn("_least", least).where(F.col("distance") == F.col("_least")).drop("_least")

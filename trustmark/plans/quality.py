@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trustmark import sinks
 from trustmark.operators import catalog, evidence, fixes, formulas, history, names, quality, seed, staging
-from trustmark.session import scratch_dir
+from trustmark.session import checkpoint_root, scratch_dir
 from trustmark.sources.tables import read_table
 
 
@@ -136,9 +136,9 @@ def unlisted_evidence_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def match_unlisted_names(spark: SparkSession, base_dir: str, max_distance: int = 2) -> DataFrame:
     """Inventory names that unlisted evidence names probably mean, with the evidence rows that hang on each."""
-    unlisted = unlisted_evidence_names(spark, base_dir).groupBy(F.col("dataset_name").alias("evidence_name")).agg(
-        F.sum("evidence_rows").alias("evidence_rows")
-    )
+    checkpoint_root(spark)
+    per_feed = unlisted_evidence_names(spark, base_dir)
+    unlisted = per_feed.groupBy(F.col("dataset_name").alias("evidence_name")).agg(F.sum("evidence_rows").alias("evidence_rows")).checkpoint()
     listed = stage_critical_datasets(spark, base_dir).where(F.col("dataset_name").isNotNull()).select("dataset_name").distinct()
     nearest = names.nearest_names(unlisted.select("evidence_name"), listed, max_distance)
     return nearest.join(unlisted, "evidence_name").select("evidence_name", "dataset_name", "distance", "evidence_rows")

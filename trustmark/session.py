@@ -10,9 +10,12 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+#: Keeps state on the executors' disks and saves each batch's changes to the shared checkpoint.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "trustmark") -> SparkSession:
-    """A session with UTC time, adaptive execution and no web UI."""
+    """A session with UTC time, adaptive execution, no web UI, and streaming state that need not fit in memory."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -21,6 +24,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

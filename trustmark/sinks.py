@@ -43,19 +43,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the completely written ``version=<n>`` folders under ``path``, ascending."""
-    fs, _ = _file_system(spark, path)
-    done = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS"))
-    return sorted(int(d.getPath().getParent().getName().split("=")[1]) for d in done)
-
-
-def remove(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the calling run wrote itself."""
-    fs, hpath = _file_system(spark, path)
-    fs.delete(hpath, True)
-
-
 def ensure_table(spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()) -> None:
     """Create an empty table with ``schema`` (a struct or DDL) unless one already exists; existing data is left alone."""
     if table_exists(spark, path):
