@@ -4,7 +4,7 @@ An environment is Not Ready while at least one Security check fails. Each check'
 at which it starts or stops failing; the running number of failing checks gives the periods.
 
 Running values are worked out in short buckets of time, each opened with the value of the buckets before it, so a busy
-environment or check is spread over many tasks.
+environment or check is spread over many tasks. Each step reads its rows twice, so what it starts from is stored.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trustmark.operators.asof import BUCKET
 from trustmark.operators.expand import with_all
 from trustmark.operators.maturity import SECURITY_DIMENSION, status_envs
+from trustmark.session import checkpoint_root
 
 
 def _carried(rows: DataFrame, keys: list[str], time: str, summary: Column, opening, inside) -> DataFrame:
@@ -55,11 +56,13 @@ def not_ready_periods(catalog: DataFrame, log: DataFrame) -> DataFrame:
     Reports for all environments count for a check until the environment's first report of its own. Of several reports
     at one time the larger status counts, as in scoring. The end of a period is null while it lasts.
     """
+    checkpoint_root(log.sparkSession)
     security = catalog.where(F.col("dimension") == SECURITY_DIMENSION).select("check_id")
     reports = (
         log.join(security, "check_id", "left_semi")
         .groupBy("env", "check_id", "updated_at")
         .agg(F.coalesce(F.max("status") == "Fail", F.lit(False)).alias("failing"))
+        .checkpoint()
     )
     own = reports.where(F.col("env").isNotNull() & (F.col("env") != ""))
     everywhere = state_changes(reports.where(F.col("env").isNull()).drop("env"), ["check_id"], "updated_at", "failing")
@@ -71,11 +74,11 @@ def not_ready_periods(catalog: DataFrame, log: DataFrame) -> DataFrame:
         .drop("_first")
     )
 
-    changes = state_changes(own.unionByName(inherited), ["env", "check_id"], "updated_at", "failing")
+    changes = state_changes(own.unionByName(inherited).checkpoint(), ["env", "check_id"], "updated_at", "failing")
     moments = changes.groupBy("env", "updated_at").agg(
         F.sum(F.when(F.col("failing"), 1).otherwise(-1)).alias("_change"),
         F.collect_set(F.when(F.col("failing"), F.col("check_id"))).alias("_checks"),
-    )
+    ).checkpoint()
     counted = with_running_total(moments, ["env"], "updated_at", "_change", "_failing")
     begins = (F.col("_failing") > 0) & (F.col("_failing") == F.col("_change"))
     numbered = with_running_total(counted.withColumn("_begins", begins.cast("int")), ["env"], "updated_at", "_begins", "_period")
