@@ -43,6 +43,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file, in whatever store it lies."""
+    fs, hpath = _file_system(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def ensure_table(spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()) -> None:
     """Create an empty table with ``schema`` (a struct or DDL) unless one already exists; existing data is left alone."""
     if table_exists(spark, path):
