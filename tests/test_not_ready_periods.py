@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from test_audit import ancestors
 
 from trustmark.operators.readiness import not_ready_periods
 from trustmark.plans import maturity
@@ -63,3 +64,10 @@ def test_random_logs(spark):
     assert periods(not_ready_periods(catalog, df)) == want
     assert periods(not_ready_periods(catalog, df.union(df).orderBy("status"))) == want
     assert not periods(not_ready_periods(catalog, df.limit(0)))
+
+
+def test_inherited_reports_are_shuffled_once(spark, data_dir, capsys):
+    """Environments without own reports take over all shared ones, which makes many rows."""
+    maturity.not_ready_periods(spark, f"{data_dir}/sf0.001").explain()
+    after = ancestors(capsys.readouterr().out, "Join [check_id")
+    assert len([s for s in after if s.startswith("Exchange")]) == 1

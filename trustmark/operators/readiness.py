@@ -3,51 +3,27 @@
 An environment is Not Ready while at least one Security check fails. Each check's reports are reduced to the moments
 at which it starts or stops failing; the running number of failing checks gives the periods.
 
-Running values are worked out in short buckets of time, each opened with the value of the buckets before it, so a busy
-environment or check is spread over many tasks. Each step reads its rows twice, so what it starts from is stored.
+An environment takes over the reports for all environments until it has its own, which makes far more rows than the log
+has. They are brought together by environment once, and every later step works on them where they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trustmark.operators.asof import BUCKET
-from trustmark.operators.expand import with_all
+from trustmark.operators.expand import with_all, with_each
 from trustmark.operators.maturity import SECURITY_DIMENSION, status_envs
 from trustmark.session import checkpoint_root
 
 
-def _carried(rows: DataFrame, keys: list[str], time: str, summary: Column, opening, inside) -> DataFrame:
-    """Add ``_inside``, from the bucket's rows so far, and ``_opening``, from the summaries of the buckets before."""
-    line = rows.withColumn("_bucket", F.floor(F.unix_micros(time) / F.lit(BUCKET)))
-    buckets = line.groupBy(*keys, "_bucket").agg(summary.alias("_summary"))
-    opened = buckets.select(*keys, "_bucket", opening(Window.partitionBy(*keys).orderBy("_bucket")).alias("_opening"))
-    within = line.withColumn("_inside", inside(Window.partitionBy(*keys, "_bucket").orderBy(time)))
-    return within.join(opened, [*keys, "_bucket"])
-
-
-def with_running_total(rows: DataFrame, keys: list[str], time: str, value: str, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the key's rows up to this row's time."""
-    found = _carried(
-        rows, keys, time, F.sum(value),
-        lambda w: F.coalesce(F.sum("_summary").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        lambda w: F.sum(value).over(w),
-    )
-    return found.withColumn(name, F.col("_opening") + F.col("_inside")).drop("_bucket", "_opening", "_inside")
-
-
 def state_changes(rows: DataFrame, keys: list[str], time: str, state: str) -> DataFrame:
     """The rows whose boolean ``state`` differs from the key's row before; it is false before the first row.
 
     A key has at most one row for each time.
     """
-    found = _carried(
-        rows, keys, time, F.max_by(state, time),
-        lambda w: F.lag("_summary").over(w), lambda w: F.lag(state).over(w),
-    )
-    before = F.coalesce("_inside", "_opening", F.lit(False))
-    return found.where(F.col(state) != before).drop("_bucket", "_opening", "_inside")
+    before = F.lag(state, 1, False).over(Window.partitionBy(*keys).orderBy(time))
+    return rows.withColumn("_before", before).where(F.col(state) != F.col("_before")).drop("_before")
 
 
 def not_ready_periods(catalog: DataFrame, log: DataFrame) -> DataFrame:
@@ -67,21 +43,22 @@ def not_ready_periods(catalog: DataFrame, log: DataFrame) -> DataFrame:
     own = reports.where(F.col("env").isNotNull() & (F.col("env") != ""))
     everywhere = state_changes(reports.where(F.col("env").isNull()).drop("env"), ["check_id"], "updated_at", "failing")
     first_own = own.groupBy("env", "check_id").agg(F.min("updated_at").alias("_first"))
+    waiting = with_each(status_envs(log), security.distinct()).join(first_own, ["env", "check_id"], "left")
     inherited = (
-        with_all(everywhere, status_envs(log))
-        .join(first_own, ["env", "check_id"], "left")
-        .where(F.col("_first").isNull() | (F.col("updated_at") < F.col("_first")))
-        .drop("_first")
+        with_all(waiting, everywhere.withColumnRenamed("check_id", "_of"))
+        .where((F.col("check_id") == F.col("_of")) & (F.col("_first").isNull() | (F.col("updated_at") < F.col("_first"))))
+        .drop("_first", "_of")
     )
 
-    changes = state_changes(own.unionByName(inherited).checkpoint(), ["env", "check_id"], "updated_at", "failing")
+    changes = state_changes(own.unionByName(inherited).repartition("env"), ["env", "check_id"], "updated_at", "failing")
     moments = changes.groupBy("env", "updated_at").agg(
         F.sum(F.when(F.col("failing"), 1).otherwise(-1)).alias("_change"),
         F.collect_set(F.when(F.col("failing"), F.col("check_id"))).alias("_checks"),
-    ).checkpoint()
-    counted = with_running_total(moments, ["env"], "updated_at", "_change", "_failing")
+    )
+    so_far = Window.partitionBy("env").orderBy("updated_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = moments.withColumn("_failing", F.sum("_change").over(so_far))
     begins = (F.col("_failing") > 0) & (F.col("_failing") == F.col("_change"))
-    numbered = with_running_total(counted.withColumn("_begins", begins.cast("int")), ["env"], "updated_at", "_begins", "_period")
+    numbered = counted.withColumn("_begins", begins.cast("int")).withColumn("_period", F.sum("_begins").over(so_far))
     return numbered.groupBy("env", "_period").agg(
         F.min("updated_at").alias("valid_from"),
         F.max(F.when(F.col("_failing") == 0, F.col("updated_at"))).alias("valid_to"),
