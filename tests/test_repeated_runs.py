@@ -37,3 +37,11 @@ def test_stored_types_are_those_of_the_table(spark, tmp_root):
     rows = spark.createDataFrame([("e", 7, 5)], "env string, request_id int, total_score int")
     sinks.store_batch(rows, f"{tmp_root}/runs", RUN_RESULT, "b")
     assert dict(spark.read.parquet(f"{tmp_root}/runs").dtypes) == {"request_id": "bigint", "total_score": "double", "env": "string", "batch": "string"}
+
+
+def test_a_repeated_batch_leaves_nothing_behind(spark, tmp_root):
+    """The second run lacks an environment of the first."""
+    for envs in ("ab", "bc"):
+        rows = spark.createDataFrame([(e, 1) for e in envs], "env string, request_id long")
+        sinks.store_batch(rows, f"{tmp_root}/runs", RUN_RESULT, "all")
+    assert sorted(r.env for r in sinks.read(spark, f"{tmp_root}/runs", RUN_RESULT).collect()) == ["b", "c"]
