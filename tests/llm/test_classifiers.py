@@ -57,9 +57,20 @@ def test_odd_texts_and_tables(spark, module):
 def test_training_rows_are_bounded_and_weighted(spark):
     docs = documents(spark, [None, *(f"t{i}" for i in range(1, 40))])
     known = spark.createDataFrame([(i, None if i == 5 else int(i % 4 == 0)) for i in range(50)], "doc_id long, q int")
-    rows = labels.training_rows(docs, known, "q", 8)
-    assert (rows["label"] == 1).sum() <= 8 and rows.groupby("label")["weight"].sum().round().tolist() == [36, 13]
-    assert labels.training_rows(docs, known.limit(0), "q", 8).empty
+    rows = labels.training_rows(docs, known, "q", "doc_id").toPandas()
+    assert sorted(zip(rows["doc_id"], rows["label"])) == [(i, int(i % 4 == 0)) for i in range(40) if i != 5]
+    assert labels.training_rows(docs, known.limit(0), "q").isEmpty()
+
+
+@pytest.mark.parametrize("module", [quality, toxicity])
+def test_every_labelled_row_counts(spark, module):
+    """Tasks with rows of their own learn one model together."""
+    rows = labelled(600, insult)[["text", "label", "lang"]].assign(label=lambda x: x["label"] if module is quality else 1 - x["label"])
+    model = module.train(spark.createDataFrame(rows).repartition(3))
+    score = model(pa.array(rows["text"]))
+    assert ((score > 0.5) == (rows["label"] == 1)).mean() > 0.95
+    tasks = labels.add_up(spark.createDataFrame(rows).repartition(3), lambda x: np.array([[sum(b.num_rows for b in x), 1.5]]), (1, 2))
+    assert tasks.tolist() == [[600, 4.5]]
 
 
 def test_words_and_gaps():
