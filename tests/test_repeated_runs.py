@@ -45,3 +45,12 @@ def test_a_repeated_batch_leaves_nothing_behind(spark, tmp_root):
         rows = spark.createDataFrame([(e, 1) for e in envs], "env string, request_id long")
         sinks.store_batch(rows, f"{tmp_root}/runs", RUN_RESULT, "all")
     assert sorted(r.env for r in sinks.read(spark, f"{tmp_root}/runs", RUN_RESULT).collect()) == ["b", "c"]
+
+
+@pytest.mark.parametrize("job", [maturity.check_result_rows])
+def test_stored_tables_are_opened_once(spark, data_dir, monkeypatch, job):
+    """Each opening lists the folders of all environments."""
+    opened, read = [], sinks.read
+    monkeypatch.setattr(sinks, "read", lambda spark, path, *schema: opened.append(path) or read(spark, path, *schema))
+    assert job(spark, f"{data_dir}/sf0.001").count() > 0
+    assert opened and len(opened) == len(set(opened))
