@@ -47,7 +47,7 @@ def test_a_repeated_batch_leaves_nothing_behind(spark, tmp_root):
     assert sorted(r.env for r in sinks.read(spark, f"{tmp_root}/runs", RUN_RESULT).collect()) == ["b", "c"]
 
 
-@pytest.mark.parametrize("job", [maturity.check_result_rows, maturity.maturity_check_history])
+@pytest.mark.parametrize("job", [maturity.check_result_rows, maturity.recent_maturity_runs, maturity.maturity_check_history])
 def test_stored_tables_are_opened_once(spark, data_dir, monkeypatch, job):
     """Each opening lists the folders of all environments."""
     opened, read = [], sinks.read
