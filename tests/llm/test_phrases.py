@@ -1,10 +1,14 @@
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 from helpers import lower
 
 from trustmark.llm import phrases
+from trustmark.llm.words import chunks
 
 
 def brute_force(rows, top, least):
@@ -68,3 +72,18 @@ def test_large_counts_are_exact(spark):
     total = spark.createDataFrame([("en", 9 * 10**14 + 1)], "lang string, n long")
     (row,) = phrases._weakest_cuts(words, counts, total).collect()
     assert row.score == 1000 * (3 * 10**12 + 1) * (9 * 10**14 + 1) // ((10**13 + 7) * (5 * 10**12 + 3))
+
+
+def test_a_task_needs_little_memory():
+    """However many texts come at once, their phrases are counted in 150 MB."""
+    pick = random.Random(3)
+    texts = pa.array([" ".join(str(pick.randrange(5000)) for _ in range(400)) for _ in range(4000)])
+    languages = pa.array(["en"] * len(texts))
+    tracemalloc.start()
+    try:
+        for batch in chunks(iter([pa.record_batch([texts, languages], ["text", "lang"])]), size=phrases.BATCH_BYTES):
+            tokens = phrases.Tokens(batch.column("text"), np.zeros(batch.num_rows, np.uint64))
+            phrases._counted(tokens, np.flatnonzero(tokens.rest >= 5), 5, batch.column("lang"))
+        assert tracemalloc.get_traced_memory()[1] < 150 << 20
+    finally:
+        tracemalloc.stop()
