@@ -1,5 +1,7 @@
 """Loading uploads run by run and scoring right after, against a direct computation per run."""
 
+from pathlib import Path
+
 import pytest
 
 from trustmark.plans import maturity
@@ -54,3 +56,6 @@ def test_loads_match_a_direct_computation(spark, data_dir, folder, tmp_root):
     stored = spark.read.parquet(f"{tmp_root}/{maturity.STATUS_TABLE}")
     assert stored.count() == len(log)
     assert spark.read.parquet(f"{tmp_root}/rejected_loads").where("reason is null").count() == 0
+    for table in (maturity.RESULTS_TABLE, maturity.CHECK_RESULTS_TABLE):  # files follow the data, not the environments
+        files = [*Path(tmp_root.removeprefix("file:"), table).rglob("*.parquet")]
+        assert 0 < len(files) < len({env for _, env, result in runs.values() if result != "rejected"})
