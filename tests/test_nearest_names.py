@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from trustmark.operators.names import LONG, nearest_names
+from trustmark.operators.names import CROWD, LONG, nearest_names, part_keys
 from trustmark.plans import quality
 
 
@@ -56,3 +56,19 @@ def test_random_names(spark, most):
         spark.createDataFrame([(n,) for n in listed], "dataset_name string"), most,
     )
     assert sorted(tuple(r) for r in found.collect()) == sorted(nearest(names, listed, most))
+
+
+def test_a_name_has_few_keys():
+    """Two edits leave most parts whole, so a long name needs no more keys than a short one."""
+    assert len(part_keys(2, 0)("sales.orders.budget_lines_hourly")) == 15 == len(part_keys(2, 0)("abcdefghi" * 14))
+
+
+def test_many_names_with_the_same_beginning(spark):
+    """More listed names than may share a key, all made up for the test."""
+    listed = {f"warehouse.sales.orders_{i * 7:04d}" for i in range(3 * CROWD)}
+    names = {f"warehouse.sales.orders_{i:04d}"[i % 3:] for i in range(0, 900, 23)} | {"warehouse.sale.orders_0008"}
+    found = nearest_names(
+        spark.createDataFrame([(n,) for n in names], "evidence_name string"),
+        spark.createDataFrame([(n,) for n in listed], "dataset_name string"),
+    )
+    assert sorted(tuple(r) for r in found.collect()) == sorted(nearest(names, listed))

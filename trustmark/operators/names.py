@@ -1,19 +1,28 @@
 """The listed names nearest to misspelt ones, without comparing every pair.
 
-Two names within ``d`` edits of each other become equal once at most ``d`` characters are left out of each. So names
-meet on hashes of their shortened forms, which few other names share, and only those pairs are compared.
+Names that are equal but for white space are matched first. Each other name is cut into three parts for each edit
+allowed. Edits touch few of them, so names meet on hashes of all parts but those few. Where many listed names share such
+a hash, names meet on their shortened forms instead: two names within ``d`` edits of each other become equal once at most
+``d`` characters are left out of each. There are hundreds of these, but few names share one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache
+from itertools import accumulate, combinations, pairwise, product
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trustmark.functions import strip_all
+from trustmark.session import checkpoint_root
 
-#: Names up to this many characters meet on shortened forms, whose number grows with the square of the length.
-#: Longer ones meet on an equal part.
+#: Names over this many characters never meet on shortened forms, whose number grows with the square of the length.
 LONG = 128
+#: Listed names that may share a hash of parts before shortened forms are used.
+CROWD = 32
 
 
 def _one_left_out(text: Column) -> Column:
@@ -32,34 +41,60 @@ def _shortened(text: Column, distance: int) -> Column:
     return F.transform(F.array_distinct(forms), lambda form: F.xxhash64(form))
 
 
-def _parts(text: Column, distance: int, lengths: range, shifts: range) -> Column:
-    """Hashes of the parts that a name is cut into: one more than there are edits, so one part is untouched.
+def part_keys(distance: int, most: int) -> Callable[[str], set[str]]:
+    """Gives a text without ``distance`` of its parts, for each choice of these.
 
-    ``lengths`` and ``shifts`` say how much longer the other name may be and how far its part may have moved.
-    """
-    keys = []
-    for longer in lengths:
-        size = F.length(text) + longer
-        for part in range(distance + 1):
-            start, end = F.floor(size * part / (distance + 1)), F.floor(size * (part + 1) / (distance + 1))
-            keys += [
-                F.xxhash64(size, F.lit(part), text.substr((start + shift + 1).cast("int"), (end - start).cast("int")))
-                for shift in shifts
-            ]
-    return F.array_distinct(F.array(*keys))
-
-
-def _keyed(names: DataFrame, name: str, distance: int, near: range) -> DataFrame:
-    """One row for each name and key on which it can meet others. Names of white space alone have none.
-
-    A short name has hundreds of keys, so even a small table of names is spread over all tasks first.
+    The parts are those of the other name, whose left-out parts may be up to ``most`` characters shorter or longer in all;
+    with 0, they are the text's own.
     """
-    text, size = F.col("_text"), F.length("_text")
-    short, long = _shortened(text, distance), _parts(text, distance, near, near)
-    keys = F.when(size <= LONG - distance, short).when(size > LONG, long).otherwise(F.concat(short, long))
+    count = max(1, 3 * distance)
+
+    @cache
+    def cuts(length: int) -> list[tuple[str, list[slice]]]:
+        found = {}
+        for left_out in combinations(range(count), distance):
+            for longer in product(range(-most, most + 1), repeat=distance):
+                size = length - sum(longer)
+                if sum(map(abs, longer)) <= most and size > 0:
+                    moved = zip(pairwise((-1, *left_out, count)), (0, *accumulate(longer)), strict=True)
+                    kept = [(size * (a + 1) // count + by, size * b // count + by) for (a, b), by in moved if a + 1 < b]
+                    found[f"{size} {left_out} ", *kept] = [slice(max(0, a), max(0, b)) for a, b in kept]
+        return [(start, kept) for (start, *_), kept in found.items()]
+
+    return lambda text: {start + "\n".join([text[x] for x in kept]) for start, kept in cuts(len(text))}
+
+
+def _parts(text: Column, distance: int, most: int) -> Column:
+    """The texts of ``part_keys`` as an array."""
+
+    @F.pandas_udf("array<string>")
+    def keys(texts: pd.Series) -> pd.Series:
+        of = part_keys(distance, most)
+        return texts.map(lambda x: [*of(x)])
+
+    return keys(text)
+
+
+def _keyed(names: DataFrame, keys: Column) -> DataFrame:
+    """One row for each name and key. A name has many keys, so even a small table of names is spread over all tasks first."""
     tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stripped = names.repartition(tasks, name).select(name, strip_all(F.col(name)).alias("_text"))
-    return stripped.where(size > 0).select(name, F.explode(keys).alias("_key"))
+    return names.repartition(tasks, names.columns[0]).select("*", F.explode(keys).alias("_key")).withColumn("_key", F.xxhash64("_key"))
+
+
+def _candidates(names: DataFrame, listed: DataFrame, distance: int) -> DataFrame:
+    """Pairs of names among which are all that are within ``distance`` edits; each listed name adds few that aren't."""
+    text = F.col("_text")
+    ours, theirs = _keyed(names, _parts(text, distance, 0)), _keyed(listed, _parts(text, distance, distance))
+    shared = theirs.where(F.length(text) <= LONG).groupBy("_key").count().where(F.col("count") > CROWD).select("_key")
+    crowded = shared.join(ours.select("_key"), "_key", "left_semi").checkpoint()
+    # Size estimates leave out that a name has many keys, so they must not decide on a broadcast.
+    few = ours.hint("merge").join(theirs.join(crowded, "_key", "left_anti").drop("_text"), "_key")
+    forms = [
+        _keyed(keyed.join(crowded, "_key", "left_semi").drop("_key").distinct(), _shortened(text, distance))
+        for keyed in (ours, theirs)
+    ]
+    many = forms[0].hint("merge").join(forms[1].drop("_text"), "_key")
+    return few.select("evidence_name", "dataset_name").union(many.select("evidence_name", "dataset_name"))
 
 
 def nearest_names(names: DataFrame, listed: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -68,12 +103,14 @@ def nearest_names(names: DataFrame, listed: DataFrame, max_distance: int = 2) ->
     Both columns hold each name once. An edit inserts, deletes or replaces one character (code point); white space at
     the ends doesn't count, and names without other characters match nothing. Equally near names are all returned.
     """
-    near = range(-max_distance, max_distance + 1)
-    # Size estimates leave out that a name has hundreds of keys, so they must not decide on a broadcast.
-    pairs = _keyed(names, "evidence_name", max_distance, near).hint("merge").join(
-        _keyed(listed, "dataset_name", max_distance, range(1)), "_key"
+    checkpoint_root(names.sparkSession)
+    names, listed = (
+        x.select(name, strip_all(F.col(name)).alias("_text")).where(F.length("_text") > 0)
+        for x, name in ((names, "evidence_name"), (listed, "dataset_name"))
     )
+    equal = names.join(listed, "_text").select("evidence_name", "dataset_name", F.lit(0).alias("distance"))
+    pairs = _candidates(names.join(listed, "_text", "left_anti").select("evidence_name", "_text"), listed, max_distance)
     distance = F.levenshtein(strip_all(F.col("evidence_name")), strip_all(F.col("dataset_name")), max_distance)
     close = pairs.select("evidence_name", "dataset_name", distance.alias("distance")).where(F.col("distance") >= 0).distinct()
     least = F.min("distance").over(Window.partitionBy("evidence_name"))
-    return close.withColumn("_least", least).where(F.col("distance") == F.col("_least")).drop("_least")
+    return equal.union(close.withColumn("_least", least).where(F.col("distance") == F.col("_least")).drop("_least"))
